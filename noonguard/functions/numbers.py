@@ -32,51 +32,40 @@ def without_marks(t: Column) -> Column:
     return strip_ws(F.replace(F.replace(t, F.lit("%"), F.lit("")), F.lit(","), F.lit("")))
 
 
-def _stage_names(out: str) -> tuple[str, str, str, str]:
-    return f"_{out}_t", f"_{out}_b", f"_{out}_p", f"_{out}_v"
-
-
 def with_parsed_numbers(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add each ``out`` column of ``columns`` (out -> raw text column) as a parsed double."""
-    names = {out: _stage_names(out) for out in columns}
-    stripped = df.withColumns({names[o][0]: strip_ws(F.col(src)) for o, src in columns.items()})
-    split = stripped.withColumns({
-        **{names[o][1]: without_marks(F.col(names[o][0])) for o in columns},
-        **{names[o][2]: F.split(F.col(names[o][0]), ":") for o in columns},
-    })
-
-    def assemble(o: str) -> Column:
-        t, b, p, _ = (F.col(n) for n in names[o])
-        part = [F.get(p, i).try_cast("double") for i in range(3)]
-        plain = b.try_cast("double")
-        clock = t.contains(":")
-        decimal = ~clock & decimal_text(b)
-        return (
-            F.when(clock & t.rlike(HOURS_MINUTES), part[0] + part[1] / 60.0)
-            .when(clock & t.rlike(HOURS_MINUTES_SECONDS), part[0] + part[1] / 60.0 + part[2] / 3600.0)
-            .when(decimal & t.contains("%"), plain / 100.0)
-            .when(decimal, plain)
-        )
-
-    values = split.withColumns({names[o][3]: assemble(o) for o in columns})
-    finite = values.withColumns({
-        o: F.when(F.abs(F.col(names[o][3])) < F.lit(float("inf")), F.col(names[o][3]))
-        for o in columns
-    })
-    return finite.drop(*[n for o in columns for n in names[o]])
+    """Add each ``out`` column of ``columns`` (out -> raw text column) as a parsed double.
+
+    All cells of a row are parsed as one array with a single lambda, so the generated code
+    stays the same size however many columns are parsed.
+    """
+    outs = list(columns)
+    cells = F.array(*[F.col(columns[o]) for o in outs])
+    stripped = F.transform(cells, strip_ws)
+    pieces = F.transform(stripped, lambda t: F.struct(
+        t.alias("t"), without_marks(t).alias("b"), F.split(t, ":").alias("p")
+    ))
+    values = F.transform(pieces, lambda s: _assemble(s.getField("t"), s.getField("b"), s.getField("p")))
+    parsed = df.withColumn("_parsed_numbers", values)
+    return parsed.withColumns(
+        {o: F.get(F.col("_parsed_numbers"), i) for i, o in enumerate(outs)}
+    ).drop("_parsed_numbers")
+
+
+def _assemble(t: Column, b: Column, p: Column) -> Column:
+    part = [F.get(p, i).try_cast("double") for i in range(3)]
+    plain = b.try_cast("double")
+    clock = t.contains(":")
+    decimal = ~clock & decimal_text(b)
+    value = (
+        F.when(clock & t.rlike(HOURS_MINUTES), part[0] + part[1] / 60.0)
+        .when(clock & t.rlike(HOURS_MINUTES_SECONDS), part[0] + part[1] / 60.0 + part[2] / 3600.0)
+        .when(decimal & t.contains("%"), plain / 100.0)
+        .when(decimal, plain)
+    )
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_number(raw: Column) -> Column:
     """Single-column form of the same rules, for small or ad-hoc use."""
     text = strip_ws(raw)
-    bare = without_marks(text)
-    parts = F.split(text, ":")
-    part = [F.get(parts, i).try_cast("double") for i in range(3)]
-    plain = bare.try_cast("double")
-    value = (
-        F.when(text.rlike(HOURS_MINUTES), part[0] + part[1] / 60.0)
-        .when(text.rlike(HOURS_MINUTES_SECONDS), part[0] + part[1] / 60.0 + part[2] / 3600.0)
-        .when(decimal_text(bare) & text.contains("%"), plain / 100.0)
-        .when(decimal_text(bare), plain)
-    )
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return _assemble(text, without_marks(text), F.split(text, ":"))

@@ -1,4 +1,4 @@
-"""The 21 checks as Column expressions, evaluated in one projection per report.
+"""The 21 checks, evaluated in one projection per report.
 
 Each check yields either null or a finding struct (rule_id, issue_type, severity, message,
 value_text, value_num, expected, columns). A report's findings are the non-null structs in
@@ -10,26 +10,28 @@ Inputs per row: the clean report columns, ``hdr_<field>`` (the header bound to e
 the report's file, null if none), ``baseline_mean`` / ``baseline_count`` of the file, and
 ``capacity_position`` / ``dg_mcr`` of the vessel. Comparisons are strict, so a value on a
 limit passes, and a null operand never fires unless a rule says otherwise.
+
+The checks are written as Spark SQL text and applied with ``selectExpr``: the whole rule set
+is parsed on the JVM in one call instead of thousands of ``Column`` round trips.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ..catalog import DG_SLOTS, RULES, RULES_BY_ID, Rule
 from ..config import RunSettings
-from ..functions.display import fixed, pct, shortest_decimal
-from ..functions.text import is_blank
-from .columns import header_columns
+from ..functions.sqltext import blank, fixed, num, pct, quote, shortest_decimal
 
 FINDING_FIELDS = (
     "rule_id", "issue_type", "severity", "message", "value_text", "value_num", "expected", "columns"
 )
 
+GENERATOR_COLUMNS = (
+    "multiple_dgs_running_count", "multiple_dgs_load_ratio_sum", "multiple_dgs_limit",
+    "multiple_dgs_status",
+)
+
 
 def _py_pct(v: float) -> str:
     return f"{float(v):.1%}"
@@ -39,309 +41,250 @@ def _py_fixed(v: float, decimals: int) -> str:
     return f"{float(v):.{decimals}f}"
 
 
-def bound_header(key: str) -> Column:
+def bound_header(key: str) -> str:
     """The header bound to ``key`` in the row's file, or the key itself when none binds."""
-    return F.coalesce(F.col(header_columns(key)), F.lit(key))
+    return f"coalesce(hdr_{key}, {quote(key)})"
 
 
-def columns_text(rule: Rule) -> Column:
-    return F.concat_ws(", ", *[bound_header(k) for k in rule.inputs])
+def columns_text(rule: Rule) -> str:
+    return "concat_ws(', ', " + ", ".join(bound_header(k) for k in rule.inputs) + ")"
 
 
-def _finding(
-    rule: Rule, message: Column | str, expected: Column | str,
-    value_num: Column | None = None, value_text: Column | None = None,
-) -> Column:
-    def as_col(v: Column | str) -> Column:
-        return v if isinstance(v, Column) else F.lit(v)
-
-    return F.struct(
-        F.lit(rule.rule_id).alias("rule_id"),
-        F.lit(rule.issue_type).alias("issue_type"),
-        F.lit(rule.severity).alias("severity"),
-        as_col(message).alias("message"),
-        (value_text if value_text is not None else F.lit(None).cast("string")).alias("value_text"),
-        (value_num if value_num is not None else F.lit(None).cast("double")).alias("value_num"),
-        as_col(expected).alias("expected"),
-        columns_text(rule).alias("columns"),
+def _finding(rule: Rule, message: str, expected: str, value_num: str | None = None,
+             value_text: str | None = None) -> str:
+    return (
+        "named_struct("
+        f"'rule_id', {quote(rule.rule_id)}, 'issue_type', {quote(rule.issue_type)}, "
+        f"'severity', {quote(rule.severity)}, 'message', {message}, "
+        f"'value_text', {value_text or 'CAST(NULL AS STRING)'}, "
+        f"'value_num', {value_num or 'CAST(NULL AS DOUBLE)'}, "
+        f"'expected', {expected}, 'columns', {columns_text(rule)})"
     )
 
 
-def generator_load(settings: RunSettings) -> dict[str, Column]:
-    """Running generators, their summed relative load and the multiple-DG limit, per report.
+def _when(cond: str, finding: str) -> str:
+    return f"CASE WHEN {cond} THEN {finding} END"
+
+
+def _outside(x: str, lo: float, hi: float) -> str:
+    return f"({x} < {num(lo)} OR {x} > {num(hi)})"
+
+
+def generator_stages(settings: RunSettings) -> tuple[list[str], list[str]]:
+    """Two projections computing the generator diagnostics and the inputs of R25.
 
     A slot runs when its power (null counting 0) exceeds the running threshold. The load sum
     adds power/rating over every slot with a positive rating, running or not, left to right.
     Unknown vessels and reports with no generator power give nulls and a status text.
     """
     t = settings.thresholds
-    threshold = float(t["dg_power_running_threshold_kw"])
-    factor = float(t["dg_optimization_load_factor"])
-    ratings = F.col("dg_mcr")
-    matched = F.col("capacity_position").isNotNull() & (F.size(ratings) > 0)
-    load_sum = F.lit(0.0)
-    running = F.lit(0)
-    any_power = F.lit(False)
-    unrated_running = F.lit(False)
+    thr = num(t["dg_power_running_threshold_kw"])
+    factor = num(t["dg_optimization_load_factor"])
+    first = ["*", "(capacity_position IS NOT NULL AND coalesce(size(dg_mcr) > 0, false)) AS _matched"]
+    for k in DG_SLOTS:
+        first += [
+            f"coalesce(size(dg_mcr) >= {k}, false) AS _z{k}",
+            f"coalesce(dg{k}_power, 0.0D) AS _p{k}",
+            f"get(dg_mcr, {k - 1}) AS _r{k}",
+        ]
+    runs = {k: f"(_z{k} AND _p{k} > {thr})" for k in DG_SLOTS}
+    rated = {k: f"coalesce(_r{k} > 0, false)" for k in DG_SLOTS}
+    count = "(" + " + ".join(f"CAST({runs[k]} AS INT)" for k in DG_SLOTS) + ")"
+    load = "0.0D"
+    for k in DG_SLOTS:
+        load = f"({load} + CASE WHEN _z{k} AND {rated[k]} THEN _p{k} / _r{k} ELSE 0.0D END)"
+    any_power = "(" + " OR ".join(f"(_z{k} AND dg{k}_power IS NOT NULL)" for k in DG_SLOTS) + ")"
+    unrated = "(" + " OR ".join(f"({runs[k]} AND NOT {rated[k]})" for k in DG_SLOTS) + ")"
+    limit = f"({factor} * greatest({count} - 1, 0))"
+    active = f"(_matched AND {any_power})"
     terms = []
     for k in DG_SLOTS:
-        raw = F.col(f"dg{k}_power")
-        in_zip = F.size(ratings) >= k
-        power = F.coalesce(raw, F.lit(0.0))
-        rating = F.get(ratings, k - 1)
-        rated = F.coalesce(rating > 0, F.lit(False))
-        runs = in_zip & (power > threshold)
-        ratio = power / rating
-        load_sum = load_sum + F.when(in_zip & rated, ratio).otherwise(F.lit(0.0))
-        running = running + runs.cast("int")
-        any_power = any_power | (in_zip & raw.isNotNull())
-        unrated_running = unrated_running | (runs & ~rated)
-        state = F.when(runs, F.lit("running")).otherwise(F.lit("idle"))
+        state = f"CASE WHEN {runs[k]} THEN 'running' ELSE 'idle' END"
         terms.append(
-            F.when(
-                in_zip & rated,
-                F.concat(
-                    F.lit(f"DG{k} "), fixed(power, 0), F.lit(" of "), fixed(rating, 0),
-                    F.lit(" kW = "), pct(ratio), F.lit(" ("), state, F.lit(")"),
-                ),
-            ).when(
-                in_zip & ~runs,
-                F.concat(F.lit(f"DG{k} "), fixed(power, 0), F.lit(" kW (idle, no rating)")),
-            )
+            f"CASE WHEN _z{k} AND {rated[k]} THEN concat('DG{k} ', {fixed(f'_p{k}', 0)}, ' of ', "
+            f"{fixed(f'_r{k}', 0)}, ' kW = ', {pct(f'_p{k} / _r{k}')}, ' (', {state}, ')') "
+            f"WHEN _z{k} AND NOT {runs[k]} THEN concat('DG{k} ', {fixed(f'_p{k}', 0)}, "
+            f"' kW (idle, no rating)') END"
         )
-    active = matched & any_power
-    limit = F.lit(factor) * F.greatest(running - 1, F.lit(0))
     status = (
-        F.when(
-            ~matched,
-            F.concat(
-                F.lit("No fixed AE/DG MCR found for vessel: "),
-                F.coalesce(F.col("ship_name"), F.lit("")),
-            ),
-        )
-        .when(~any_power, F.lit(""))
-        .otherwise(
-            F.concat(
-                running.cast("string"), F.lit(f" DG(s) above {_py_fixed(threshold, 0)} kW; load sum "),
-                pct(load_sum), F.lit(" against limit "), pct(limit),
-            )
-        )
+        f"CASE WHEN NOT _matched THEN concat('No fixed AE/DG MCR found for vessel: ', "
+        f"coalesce(ship_name, '')) WHEN NOT {any_power} THEN '' ELSE concat(CAST({count} AS STRING), "
+        f"' DG(s) above {_py_fixed(t['dg_power_running_threshold_kw'], 0)} kW; load sum ', "
+        f"{pct(load)}, ' against limit ', {pct(limit)}) END"
     )
-    return {
-        "multiple_dgs_running_count": F.when(active, running).cast("int"),
-        "multiple_dgs_load_ratio_sum": F.when(active, load_sum),
-        "multiple_dgs_limit": F.when(active, limit),
-        "multiple_dgs_status": status,
-        "_dg_fires": active & (running > 1) & ~unrated_running
-        & (load_sum < F.lit(factor) * (running - 1)),
-        "_dg_terms": F.concat_ws("; ", *terms),
-    }
-
-
-def rule_checks(settings: RunSettings) -> dict[str, Callable[[], Column]]:
-    """Finding expression per rule id; each returns a struct when the rule fires, else null."""
+    second = [
+        "*",
+        f"CAST(CASE WHEN {active} THEN {count} END AS INT) AS multiple_dgs_running_count",
+        f"CASE WHEN {active} THEN {load} END AS multiple_dgs_load_ratio_sum",
+        f"CASE WHEN {active} THEN {limit} END AS multiple_dgs_limit",
+        f"{status} AS multiple_dgs_status",
+        f"coalesce({active} AND {count} > 1 AND NOT {unrated} AND {load} < {factor} * ({count} - 1), "
+        "false) AS _dg_fires",
+        "concat_ws('; ', " + ", ".join(terms) + ") AS _dg_terms",
+    ]
+    return first, second
+
+
+def rule_checks(settings: RunSettings) -> dict[str, str]:
+    """SQL of the finding of each rule; a struct when the rule fires, else null."""
     t = settings.thresholds
-    c = F.col
-    sea = c("is_sea")
     r = RULES_BY_ID
-
-    def between_fails(x: Column, lo: float, hi: float) -> Column:
-        return (x < F.lit(lo)) | (x > F.lit(hi))
-
-    def r02():
-        limit = settings.date_limit
-        fires = c("start_gmt").isNull() | (c("start_gmt") > F.lit(limit).cast("timestamp_ntz"))
-        return F.when(fires, _finding(
-            r["R02"], "Date", f"Valid date <= {limit.date().isoformat()}",
-            value_text=F.coalesce(c("start_gmt_raw"), F.lit("")),
-        ))
-
-    def r04():
-        fires = sea & (c("steaming_time") < t["low_steaming_hours"])
-        return F.when(fires, _finding(
-            r["R04"], "Low Steaming time", f">= {t.text('low_steaming_hours')} hours",
-            value_num=c("steaming_time"),
-        ))
-
-    def r05():
-        x = c("calculated_slip")
-        fires = sea & between_fails(x, t["slip_min"], t["slip_max"])
-        wind = F.when(~is_blank(c("wind_force")), F.concat(F.lit(", Wind Force = "), c("wind_force")))
-        message = F.concat(F.lit("Slip = "), pct(x), F.coalesce(wind, F.lit("")))
-        return F.when(fires, _finding(
-            r["R05"], message, f"{_py_pct(t['slip_min'])} to {_py_pct(t['slip_max'])}", value_num=x,
-        ))
-
-    def r06():
-        x = c("me_load")
-        fires = sea & between_fails(x, t["me_load_min"], t["me_load_max"])
-        return F.when(fires, _finding(
-            r["R06"], F.concat(F.lit("MCR = "), pct(x)),
-            f"{_py_pct(t['me_load_min'])} to {_py_pct(t['me_load_max'])}", value_num=x,
-        ))
-
-    def r07():
-        x = c("total_dg_power")
-        fires = between_fails(x, t["electric_load_min_kw"], t["electric_load_max_kw"])
-        return F.when(fires, _finding(
-            r["R07"], F.concat(F.lit("Electric Load = "), fixed(x, 0)),
-            f"{t.text('electric_load_min_kw')} to {t.text('electric_load_max_kw')} kW", value_num=x,
-        ))
-
-    def r10():
-        since = c("time_since_last")
-        over = [c(f"dg{k}_hours") > since for k in DG_SLOTS]
-        fires = since.isNotNull() & reduce(
-            lambda a, b: a | b, [F.coalesce(o, F.lit(False)) for o in over]
-        )
-        offenders = F.concat_ws(
-            "; ", *[F.when(o, bound_header(f"dg{k}_hours")) for k, o in zip(DG_SLOTS, over)]
-        )
-        return F.when(fires, _finding(
-            r["R10"], "a DG's Hours is more then Time since last reporting",
-            F.concat(F.lit("Each DG running hours <= "), shortest_decimal(since, keep_fraction=True)),
-            value_text=offenders,
-        ))
-
-    def r11():
-        x = c("sfoc")
-        fires = sea & (x != 0) & between_fails(x, t["sfoc_min"], t["sfoc_max"])
-        return F.when(fires, _finding(
-            r["R11"], F.concat(F.lit("SFOC = "), fixed(x, 1)),
-            f"{t.text('sfoc_min')} to {t.text('sfoc_max')}", value_num=x,
-        ))
-
-    def r12():
-        x = c("torque_power")
-        fires = sea & (x != 0) & between_fails(x, t["torque_power_min_kw"], t["torque_power_max_kw"])
-        return F.when(fires, _finding(
-            r["R12"], F.concat(F.lit("Torque = "), fixed(x, 0)),
-            f"{t.text('torque_power_min_kw')} to {t.text('torque_power_max_kw')} kW", value_num=x,
-        ))
-
-    def r13():
-        fires = sea & (c("fw_produced") < t["fw_produced_min_cbm"]) & (
-            c("steaming_time") > t["low_fw_steaming_hours"]
-        )
-        return F.when(fires, _finding(
-            r["R13"], "Low FW production",
-            f">= {t.text('fw_produced_min_cbm')} cbm when steaming > {t.text('low_fw_steaming_hours')} h",
-            value_num=c("fw_produced"),
-        ))
-
-    def r14():
-        fires = sea & (c("fw_consumed") > t["fw_consumed_max_cbm"])
-        return F.when(fires, _finding(
-            r["R14"], "High FW Consumption", f"<= {t.text('fw_consumed_max_cbm')} cbm",
-            value_num=c("fw_consumed"),
-        ))
-
-    def r15():
-        raw = c("sludge_incinerated_raw")
-        fires = sea & (is_blank(raw) | F.coalesce(c("sludge_incinerated") == 0, F.lit(False)))
-        return F.when(fires, _finding(
-            r["R15"], "Sludge Incinerated = 0", "> 0 for sea rows",
-            value_text=F.coalesce(raw, F.lit("")),
-        ))
-
-    def r16():
-        factor = float(t["sludge_factor_of_total_consumption"])
-        fires = sea & (c("sludge_produced") > F.lit(factor) * c("total_consumption_24h"))
-        return F.when(fires, _finding(
-            r["R16"], "Excessive Sludge", f"<= {factor:.3f} * Total Consumption 24H",
-            value_num=c("sludge_produced"),
-        ))
-
-    def r18():
-        fires = c("rob_mgo") < t["mgo_rob_min_mt"]
-        return F.when(fires, _finding(
-            r["R18"], "Low MGO ROB", f">= {t.text('mgo_rob_min_mt')} MT", value_num=c("rob_mgo"),
-        ))
-
-    def r20():
-        raw = c("reefer_load_raw")
-        fires = ~is_blank(raw) & c("reefer_load").isNull()
-        return F.when(fires, _finding(
-            r["R20"], "Error in Reefer Load", "Numeric when present", value_text=raw,
-        ))
-
-    def r21():
-        x = c("difference_pct")
-        mean = c("baseline_mean")
-        band = float(t["difference_pct_avg_band"])
-        fires = (
-            sea & (c("baseline_count") >= int(t["difference_pct_min_count"]))
-            & (x != 0) & ((x < mean - band) | (x > mean + band))
-        )
-        return F.when(fires, _finding(
-            r["R21"], F.concat(F.lit("Consumption = "), pct(x), F.lit(", Average = "), pct(mean)),
-            f"Average +/- {_py_pct(band)}", value_num=x,
-        ))
-
-    def r22():
-        tol = float(t["distance_tolerance_pct"])
-        dist = c("distance_over_ground")
-        e = c("steaming_time") * c("speed_over_ground")
-        low, high = e * F.lit(1 - tol), e * F.lit(1 + tol)
-        fires = sea & dist.isNotNull() & (e != 0) & ((dist < low) | (dist > high))
-        return F.when(fires, _finding(
-            r["R22"], "St.Time*Speed =/= Distance",
-            F.concat(fixed(low, 2), F.lit(" to "), fixed(high, 2), F.lit(" nm")), value_num=dist,
-        ))
-
-    def r23():
-        fires = c("boiler_cons_24h") > t["boiler_cons_max_mt"]
-        return F.when(fires, _finding(
-            r["R23"], "Boiler Cons > 5", f"<= {t.text('boiler_cons_max_mt')} MT",
-            value_num=c("boiler_cons_24h"),
-        ))
-
-    def r24a():
-        fires = c("dg_cons_24h") > t["dg_cons_high_mt"]
-        return F.when(fires, _finding(
-            r["R24A"], "DG Cons > 13", f"<= {t.text('dg_cons_high_mt')} MT", value_num=c("dg_cons_24h"),
-        ))
-
-    def r24b():
-        buffer = float(t["dg_cons_vs_load_buffer_mt"])
-        x = F.lit(float(t["dg_sfc_g_per_kwh"]) * 24) * c("total_dg_power") / F.lit(1_000_000.0)
-        fires = (c("dg_cons_24h") - x) > buffer
-        return F.when(fires, _finding(
-            r["R24B"], "High DG Cons",
-            F.concat(
-                F.lit(f"<= load-based expected + {t.text('dg_cons_vs_load_buffer_mt')} MT ("),
-                fixed(x + F.lit(buffer), 2), F.lit(")"),
+    sea = "is_sea"
+    limit = settings.date_limit
+    tol = float(t["distance_tolerance_pct"])
+    band = float(t["difference_pct_avg_band"])
+    factor = float(t["sludge_factor_of_total_consumption"])
+    buffer = float(t["dg_cons_vs_load_buffer_mt"])
+    buffer_label = f"<= load-based expected + {t.text('dg_cons_vs_load_buffer_mt')} MT ("
+    load_kg = f"({num(float(t['dg_sfc_g_per_kwh']) * 24)} * total_dg_power / 1000000.0D)"
+    expected_distance = "(steaming_time * speed_over_ground)"
+    low, high = f"({expected_distance} * {num(1 - tol)})", f"({expected_distance} * {num(1 + tol)})"
+    threshold_kw = _py_fixed(t["dg_power_running_threshold_kw"], 0)
+    dg_factor = float(t["dg_optimization_load_factor"])
+    dg_limit = f"({num(dg_factor)} * (multiple_dgs_running_count - 1))"
+    over = [f"dg{k}_hours > time_since_last" for k in DG_SLOTS]
+
+    checks = {
+        "R02": _when(
+            f"start_gmt IS NULL OR start_gmt > TIMESTAMP_NTZ {quote(limit.isoformat(sep=' '))}",
+            _finding(r["R02"], "'Date'", quote(f"Valid date <= {limit.date().isoformat()}"),
+                     value_text="coalesce(start_gmt_raw, '')"),
+        ),
+        "R04": _when(
+            f"{sea} AND steaming_time < {num(t['low_steaming_hours'])}",
+            _finding(r["R04"], "'Low Steaming time'", quote(f">= {t.text('low_steaming_hours')} hours"),
+                     value_num="steaming_time"),
+        ),
+        "R05": _when(
+            f"{sea} AND {_outside('calculated_slip', t['slip_min'], t['slip_max'])}",
+            _finding(
+                r["R05"],
+                f"concat('Slip = ', {pct('calculated_slip')}, CASE WHEN NOT {blank('wind_force')} "
+                "THEN concat(', Wind Force = ', wind_force) ELSE '' END)",
+                quote(f"{_py_pct(t['slip_min'])} to {_py_pct(t['slip_max'])}"),
+                value_num="calculated_slip",
             ),
-            value_num=c("dg_cons_24h"),
-        ))
-
-    def r24c():
-        fires = sea & (c("dg_cons_24h") < t["dg_cons_low_mt"])
-        return F.when(fires, _finding(
-            r["R24C"], "DG Cons < 1", f">= {t.text('dg_cons_low_mt')} MT", value_num=c("dg_cons_24h"),
-        ))
-
-    def r25():
-        threshold = _py_fixed(t["dg_power_running_threshold_kw"], 0)
-        factor = float(t["dg_optimization_load_factor"])
-        running = c("multiple_dgs_running_count")
-        message = F.concat(
-            F.lit("Multiple DGs check: "), running.cast("string"),
-            F.lit(f" DGs counted running above {threshold} kW; combined relative load = "),
-            pct(c("multiple_dgs_load_ratio_sum")),
-        )
-        expected = F.concat(
-            F.lit(">= "), pct(F.lit(factor) * (running - 1)),
-            F.lit(f" = {_py_fixed(factor, 2)} x ("), running.cast("string"),
-            F.lit(f" - 1); only DGs above {threshold} kW count as running, so fewer DGs may carry the load"),
-        )
-        return F.when(c("_dg_fires"), _finding(r["R25"], message, expected, value_text=c("_dg_terms")))
-
-    return {
-        "R02": r02, "R04": r04, "R05": r05, "R06": r06, "R07": r07, "R10": r10, "R11": r11,
-        "R12": r12, "R13": r13, "R14": r14, "R15": r15, "R16": r16, "R18": r18, "R20": r20,
-        "R21": r21, "R22": r22, "R23": r23, "R24A": r24a, "R24B": r24b, "R24C": r24c, "R25": r25,
+        ),
+        "R06": _when(
+            f"{sea} AND {_outside('me_load', t['me_load_min'], t['me_load_max'])}",
+            _finding(r["R06"], f"concat('MCR = ', {pct('me_load')})",
+                     quote(f"{_py_pct(t['me_load_min'])} to {_py_pct(t['me_load_max'])}"),
+                     value_num="me_load"),
+        ),
+        "R07": _when(
+            _outside("total_dg_power", t["electric_load_min_kw"], t["electric_load_max_kw"]),
+            _finding(r["R07"], f"concat('Electric Load = ', {fixed('total_dg_power', 0)})",
+                     quote(f"{t.text('electric_load_min_kw')} to {t.text('electric_load_max_kw')} kW"),
+                     value_num="total_dg_power"),
+        ),
+        "R10": _when(
+            "time_since_last IS NOT NULL AND (" + " OR ".join(f"coalesce({o}, false)" for o in over) + ")",
+            _finding(
+                r["R10"], quote("a DG's Hours is more then Time since last reporting"),
+                f"concat('Each DG running hours <= ', {shortest_decimal('time_since_last', True)})",
+                value_text="concat_ws('; ', " + ", ".join(
+                    f"CASE WHEN {o} THEN {bound_header(f'dg{k}_hours')} END"
+                    for k, o in zip(DG_SLOTS, over)
+                ) + ")",
+            ),
+        ),
+        "R11": _when(
+            f"{sea} AND sfoc != 0 AND {_outside('sfoc', t['sfoc_min'], t['sfoc_max'])}",
+            _finding(r["R11"], f"concat('SFOC = ', {fixed('sfoc', 1)})",
+                     quote(f"{t.text('sfoc_min')} to {t.text('sfoc_max')}"), value_num="sfoc"),
+        ),
+        "R12": _when(
+            f"{sea} AND torque_power != 0 AND "
+            f"{_outside('torque_power', t['torque_power_min_kw'], t['torque_power_max_kw'])}",
+            _finding(r["R12"], f"concat('Torque = ', {fixed('torque_power', 0)})",
+                     quote(f"{t.text('torque_power_min_kw')} to {t.text('torque_power_max_kw')} kW"),
+                     value_num="torque_power"),
+        ),
+        "R13": _when(
+            f"{sea} AND fw_produced < {num(t['fw_produced_min_cbm'])} "
+            f"AND steaming_time > {num(t['low_fw_steaming_hours'])}",
+            _finding(r["R13"], "'Low FW production'",
+                     quote(f">= {t.text('fw_produced_min_cbm')} cbm when steaming > "
+                           f"{t.text('low_fw_steaming_hours')} h"),
+                     value_num="fw_produced"),
+        ),
+        "R14": _when(
+            f"{sea} AND fw_consumed > {num(t['fw_consumed_max_cbm'])}",
+            _finding(r["R14"], "'High FW Consumption'", quote(f"<= {t.text('fw_consumed_max_cbm')} cbm"),
+                     value_num="fw_consumed"),
+        ),
+        "R15": _when(
+            f"{sea} AND ({blank('sludge_incinerated_raw')} OR coalesce(sludge_incinerated = 0, false))",
+            _finding(r["R15"], "'Sludge Incinerated = 0'", "'> 0 for sea rows'",
+                     value_text="coalesce(sludge_incinerated_raw, '')"),
+        ),
+        "R16": _when(
+            f"{sea} AND sludge_produced > {num(factor)} * total_consumption_24h",
+            _finding(r["R16"], "'Excessive Sludge'", quote(f"<= {factor:.3f} * Total Consumption 24H"),
+                     value_num="sludge_produced"),
+        ),
+        "R18": _when(
+            f"rob_mgo < {num(t['mgo_rob_min_mt'])}",
+            _finding(r["R18"], "'Low MGO ROB'", quote(f">= {t.text('mgo_rob_min_mt')} MT"),
+                     value_num="rob_mgo"),
+        ),
+        "R20": _when(
+            f"NOT {blank('reefer_load_raw')} AND reefer_load IS NULL",
+            _finding(r["R20"], "'Error in Reefer Load'", "'Numeric when present'",
+                     value_text="reefer_load_raw"),
+        ),
+        "R21": _when(
+            f"{sea} AND baseline_count >= {int(t['difference_pct_min_count'])} AND difference_pct != 0 "
+            f"AND (difference_pct < baseline_mean - {num(band)} OR difference_pct > baseline_mean + {num(band)})",
+            _finding(r["R21"],
+                     f"concat('Consumption = ', {pct('difference_pct')}, ', Average = ', {pct('baseline_mean')})",
+                     quote(f"Average +/- {_py_pct(band)}"), value_num="difference_pct"),
+        ),
+        "R22": _when(
+            f"{sea} AND distance_over_ground IS NOT NULL AND {expected_distance} != 0 "
+            f"AND (distance_over_ground < {low} OR distance_over_ground > {high})",
+            _finding(r["R22"], "'St.Time*Speed =/= Distance'",
+                     f"concat({fixed(low, 2)}, ' to ', {fixed(high, 2)}, ' nm')",
+                     value_num="distance_over_ground"),
+        ),
+        "R23": _when(
+            f"boiler_cons_24h > {num(t['boiler_cons_max_mt'])}",
+            _finding(r["R23"], "'Boiler Cons > 5'", quote(f"<= {t.text('boiler_cons_max_mt')} MT"),
+                     value_num="boiler_cons_24h"),
+        ),
+        "R24A": _when(
+            f"dg_cons_24h > {num(t['dg_cons_high_mt'])}",
+            _finding(r["R24A"], "'DG Cons > 13'", quote(f"<= {t.text('dg_cons_high_mt')} MT"),
+                     value_num="dg_cons_24h"),
+        ),
+        "R24B": _when(
+            f"dg_cons_24h - {load_kg} > {num(buffer)}",
+            _finding(r["R24B"], "'High DG Cons'",
+                     f"concat({quote(buffer_label)}, "
+                     f"{fixed(f'{load_kg} + {num(buffer)}', 2)}, ')')",
+                     value_num="dg_cons_24h"),
+        ),
+        "R24C": _when(
+            f"{sea} AND dg_cons_24h < {num(t['dg_cons_low_mt'])}",
+            _finding(r["R24C"], "'DG Cons < 1'", quote(f">= {t.text('dg_cons_low_mt')} MT"),
+                     value_num="dg_cons_24h"),
+        ),
+        "R25": _when(
+            "_dg_fires",
+            _finding(
+                r["R25"],
+                "concat('Multiple DGs check: ', CAST(multiple_dgs_running_count AS STRING), "
+                f"' DGs counted running above {threshold_kw} kW; combined relative load = ', "
+                f"{pct('multiple_dgs_load_ratio_sum')})",
+                f"concat('>= ', {pct(dg_limit)}, ' = {_py_fixed(dg_factor, 2)} x (', "
+                "CAST(multiple_dgs_running_count AS STRING), "
+                f"' - 1); only DGs above {threshold_kw} kW count as running, so fewer DGs may carry "
+                "the load')",
+                value_text="_dg_terms",
+            ),
+        ),
     }
+    return checks
 
 
 def finding_column(rule: Rule) -> str:
@@ -354,18 +297,16 @@ def evaluate(context: DataFrame, settings: RunSettings, keep: list[str]) -> Data
     ``context`` holds the report columns plus bound headers, file baseline and vessel
     ratings. The result keeps the ``keep`` columns and adds the generator diagnostics,
     ``issues`` (fired findings in catalog order) and one ``_f_<rule>`` column per rule.
-    The checks run in a projection separate from the parsing before them, so each parsed
-    value is computed once and the generated code stays small.
     """
-    gen = generator_load(settings)
-    with_gen = context.select(*keep, *[
-        c for c in context.columns if c not in keep
-    ]).withColumns(gen)
+    first, second = generator_stages(settings)
+    with_gen = context.selectExpr(*first).selectExpr(*second)
     checks = rule_checks(settings)
-    found = with_gen.select(
-        *keep,
-        *[F.col(k) for k in gen if not k.startswith("_")],
-        *[checks[r.rule_id]().alias(finding_column(r)) for r in RULES],
+    found = with_gen.selectExpr(
+        *keep, *GENERATOR_COLUMNS,
+        *[f"{checks[r.rule_id]} AS {finding_column(r)}" for r in RULES],
     )
-    issues = F.filter(F.array(*[F.col(finding_column(r)) for r in RULES]), lambda x: x.isNotNull())
-    return found.withColumn("issues", issues)
+    issues = "filter(array(" + ", ".join(finding_column(r) for r in RULES) + "), x -> x IS NOT NULL)"
+    return found.selectExpr("*", f"{issues} AS issues")
+
+
+__all__ = ["evaluate", "finding_column", "rule_checks", "generator_stages"]

@@ -90,7 +90,7 @@ def validate(
 ) -> Validation:
     """Validate the reports of ``files`` (default: every readable current file).
 
-    The file list and the clean report table (partitioned by report date) are written under
+    The file list and the clean report table are written under
     ``workspace`` (default: a fresh folder under the shared folder) and everything after
     reads them back, so the raw sheet rows are shuffled once per run whatever is derived.
     """
@@ -99,7 +99,7 @@ def validate(
     if files is None:
         files = current_readable_files(archive.report_files)
     files = write_table(files, f"{base}/files")
-    reports = write_table(clean_reports(archive, files), f"{base}/reports", ["report_date"])
+    reports = write_table(clean_reports(archive, files), f"{base}/reports")
     mapping = resolve_columns(files, archive.sheet_headers, archive.field_aliases)
     baseline = consumption_baseline(reports, files, settings)
     per_file = bound_headers(mapping).join(baseline, "file_id", "right")
