@@ -90,9 +90,10 @@ def validate(
 ) -> Validation:
     """Validate the reports of ``files`` (default: every readable current file).
 
-    The file list and the clean report table are written under
-    ``workspace`` (default: a fresh folder under the shared folder) and everything after
-    reads them back, so the raw sheet rows are shuffled once per run whatever is derived.
+    The file list, the clean report table and the evaluated reports (one row per report with
+    its fired findings) are written under ``workspace`` (default: a fresh folder under the
+    shared folder) and everything after reads them back: the raw sheet rows are shuffled once
+    and the checks run once per run, whatever is derived from them.
     """
     spark = archive.report_files.sparkSession
     base = workspace or run_dir(spark, "validation")
@@ -106,7 +107,7 @@ def validate(
     if fits(files, MAX_BROADCAST_FILES):
         per_file = F.broadcast(per_file)
     context = attach_capacities(reports.join(per_file, "file_id", "left"), archive.vessel_capacities)
-    evaluated = evaluate(context, settings, keep=list(LINEAGE))
+    evaluated = write_table(evaluate(context, settings, keep=list(LINEAGE)), f"{base}/evaluated")
     return Validation(settings, files, reports, mapping, baseline, evaluated)
 
 
