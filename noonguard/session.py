@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -9,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only when it is unset (a local session, e.g. in tests)
-    a fresh local folder is created and registered.
+    Read from ``spark.checkpoint.dir``. Only when it is unset in a single-process local session
+    a fresh local folder is created and registered; a cluster without the setting is an error,
+    as its executors would not see each other's files.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not SINGLE_PROCESS_MASTER.fullmatch(spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="noonguard-")
     spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
