@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,17 +190,23 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """``documents`` with all columns, personal data in ``text`` replaced by its kind; null stays null."""
+    """``documents`` with all columns, personal data in ``text`` replaced by its kind; null stays null.
+
+    A column ``n_chars`` is counted anew.
+    """
     tagger = documents.sparkSession.sparkContext.broadcast(trained_tagger())
 
     @F.pandas_udf("string")
-    def mask(batches):
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             whole = texts.fillna("").tolist()
             clean = [masked(t, spans) for t, (_, spans) in zip(whole, find_spans(whole, tagger.value), strict=True)]
             yield texts.where(texts.isna(), clean)
 
-    return documents.withColumn("text", mask("text"))
+    result = documents.withColumn("text", mask("text"))
+    if "n_chars" in documents.columns:
+        result = result.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return result
 
 
 def personal_data(spark: SparkSession, path: str) -> DataFrame:
