@@ -17,13 +17,13 @@ TRAINING_ROWS = 20_000
 GOOD_FROM = 0.3
 FOLDS = 5
 
-#: True for the fifth of the documents from whose labels nothing is learned.
-HELD_OUT = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+#: SQL that is true for the fifth of the documents from whose labels nothing is learned.
+HELD_OUT = f"coalesce(crc32(cast(doc_id AS string)) % {FOLDS} = 0, false)"
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> Forest:
     """A forest for ``quality`` from at most ``most_rows`` labelled documents outside the held-out fold."""
-    sample = labelled_features(documents, labels.where(~HELD_OUT), "quality", most_rows).collect()
+    sample = labelled_features(documents, labels.where(f"NOT {HELD_OUT}"), "quality", most_rows).collect()
     rows = np.array(sorted(map(tuple, sample)), dtype=float).reshape(-1, 1 + len(FEATURES))
     return fit_forest(rows[:, 1:], rows[:, 0])
 
@@ -42,7 +42,7 @@ def score_documents(documents: DataFrame, forest: Forest) -> DataFrame:
 
     return (
         with_counts(documents, "doc_id")
-        .select("doc_id", HELD_OUT.alias("held_out"), score(*features()).alias("score"))
+        .select("doc_id", F.expr(HELD_OUT).alias("held_out"), score(*features()).alias("score"))
         .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
     )
 
