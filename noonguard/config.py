@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Default value of every threshold the checks read (29 keys).
 DEFAULT_THRESHOLDS: dict[str, float] = {
@@ -49,12 +50,10 @@ DEFAULT_THRESHOLDS: dict[str, float] = {
 # Keys whose values are whole counts rather than measures.
 _INTEGER_KEYS = frozenset({"date_max_days_ahead", "difference_pct_min_count"})
 
-# A threshold profile is a small fixed table; refuse anything implausibly large.
-_MAX_PROFILE_ROWS = 10_000
-
-
 def _normalise(key: str, value: float) -> float:
     if key in _INTEGER_KEYS:
+        if value != int(value):
+            raise ValueError(f"threshold {key} counts whole things and cannot be {value}")
         return int(value)
     return float(value)
 
@@ -89,21 +88,20 @@ class Thresholds:
 def profile_thresholds(profiles: DataFrame, profile: str = "default") -> Thresholds:
     """Effective thresholds of a named profile from a ``(profile, config_key, value)`` table.
 
-    The ``default`` profile lists every key; other profiles list only what they change.
-    The table is a small fixed reference table, so its few rows are read on the driver.
+    The ``default`` profile lists every key; other profiles list only what they change. A profile
+    that is not in the table and a key that no check reads are errors. What is read on the driver is
+    one value for each known key of two profiles.
     """
-    rows = (
-        profiles.filter(profiles.profile.isin("default", profile))
-        .select("profile", "config_key", "value")
-        .limit(_MAX_PROFILE_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > _MAX_PROFILE_ROWS:
-        raise ValueError("threshold profile table is too large to be a configuration table")
-    base = {r.config_key: r.value for r in rows if r.profile == "default"}
-    over = {r.config_key: r.value for r in rows if r.profile == profile}
-    merged = {**base, **over}
-    return Thresholds.of({k: v for k, v in merged.items() if k in DEFAULT_THRESHOLDS})
+    chosen = profiles.where(F.col("profile").isin("default", profile))
+    known = F.col("config_key").isin(*DEFAULT_THRESHOLDS)
+    unknown = chosen.where(~known).agg(F.min("config_key")).first()[0]
+    if unknown is not None:
+        raise KeyError(f"unknown threshold key: {unknown}")
+    rows = chosen.where(known).groupBy("profile", "config_key").agg(F.max("value").alias("value")).collect()
+    values = {name: {r.config_key: r.value for r in rows if r.profile == name} for name in ("default", profile)}
+    if not values[profile] and profile != "default":
+        raise KeyError(f"unknown threshold profile: {profile}")
+    return Thresholds.of({**values["default"], **values[profile]})
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Parsing of GMT report timestamps from text, one value at a time.
 
 Accepted forms, after stripping white space: ``yyyy-MM-dd HH:mm:ss`` (optionally with a
-fraction of up to six digits), ``yyyy-MM-dd HH:mm``, the same two with ``T`` between date and
+fraction of six digits after a space), ``yyyy-MM-dd HH:mm``, the same two with ``T`` between date and
 time, ``yyyy-MM-dd``, ``MM/dd/yyyy HH:mm:ss``, ``MM/dd/yyyy HH:mm`` and ``MM/dd/yyyy``. Every
 other text, a bare (serial) number included, and impossible dates give null. The result is a
 zone-less timestamp.
@@ -16,7 +16,7 @@ from .text import strip_ws
 
 ISO_FORM = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}|[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
 )
 MONTH_FIRST_FORM = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
 

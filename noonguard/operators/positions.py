@@ -41,7 +41,7 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column], name: s
     ).rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     joined = with_id.join(broadcast_if_fits(offsets, MAX_BROADCAST_CHUNKS), [*group_cols, "_part"])
-    out = joined.withColumn(name, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int"))
+    out = joined.withColumn(name, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint"))
     if chunk_col:
         out = out.withColumnRenamed("_part", chunk_col)
     return out.drop("_id", "_first", "_offset", "_part")

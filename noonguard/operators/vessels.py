@@ -1,9 +1,7 @@
 """Generator ratings per vessel: exact name match, or a listed name shortened with ``...``.
 
-The capacity table is a small fixed reference table. Exact names are matched with a broadcast
-hash join; the few shortened names become one ordered ``CASE`` of prefix tests, evaluated per
-row. Nothing here shuffles reports, so a vessel holding a large share of rows costs nothing
-extra.
+Exact names are matched by a join, which Spark broadcasts while the rating table is small; the few
+shortened names become one ordered ``CASE`` of prefix tests, evaluated per row.
 """
 
 from __future__ import annotations
@@ -12,9 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws, vessel_key
-from ..session import fits
-
-MAX_CAPACITY_ROWS = 100_000
 
 
 def _listed(capacities: DataFrame) -> DataFrame:
@@ -50,21 +45,15 @@ def attach_capacities(df: DataFrame, capacities: DataFrame, key_col: str = "vess
     Exact match on the normalised name first; failing that, the lowest-position shortened
     name whose prefix starts the key. ``''`` never matches.
     """
-    if not fits(capacities, MAX_CAPACITY_ROWS):
-        raise ValueError("vessel capacity table is too large to be a reference table")
     listed = _listed(capacities)
-    exact = F.broadcast(
-        listed.groupBy("listed_key").agg(F.min("position").alias("_exact_position"))
-    )
+    exact = listed.groupBy("listed_key").agg(F.min("position").alias("_exact_position"))
     entries = _prefix_entries(capacities)
     key = F.col(key_col)
     with_exact = df.join(exact, key == F.col("listed_key"), "left").drop("listed_key")
     position = F.when(
         key != "", F.coalesce(F.col("_exact_position"), _prefix_position(key, entries))
     )
-    by_position = F.broadcast(
-        listed.select(F.col("position").alias("capacity_position"), "dg_mcr", "me_mcr")
-    )
+    by_position = listed.select(F.col("position").alias("capacity_position"), "dg_mcr", "me_mcr")
     return (
         with_exact.withColumn("capacity_position", position)
         .drop("_exact_position")

@@ -111,7 +111,7 @@ def clean_reports(spark: SparkSession, path: str) -> DataFrame:
     base = run_dir(spark, "clean_reports")
     write_table(quarantine_of(archive.report_files), f"{base}/quarantine")
     files = write_table(current_readable_files(archive.report_files), f"{base}/files")
-    reports = cleaning.clean_reports(archive, files).repartition("report_date")
+    reports = cleaning.clean_reports(archive, files).hint("rebalance", "report_date")
     return write_table(reports, f"{base}/reports", ["report_date"])
 
 
@@ -206,7 +206,7 @@ def validate_reports(spark: SparkSession, path: str) -> DataFrame:
     settings = settings_for(archive)
     base = run_dir(spark, "validate_reports")
     v = validate(archive, settings, workspace=f"{base}/work")
-    written = write_table(v.findings, f"{base}/findings", ["report_date"])
+    written = write_table(v.findings.hint("rebalance", "report_date"), f"{base}/findings", ["report_date"])
     write_table(v.checked_rows, f"{base}/checked_rows")
     skipped = write_table(v.skipped_rules, f"{base}/skipped_rules")
     write_table(v.mapping.drop("matched_position"), f"{base}/column_mapping")
@@ -352,6 +352,13 @@ def scope_fleet(spark: SparkSession, path: str, fleet: str = "Fleet 3") -> DataF
     return scope.scope_fleet(run_validation(spark, path).findings, fleet)
 
 
+def scope_vessel(spark: SparkSession, path: str, vessel: str | None = None) -> DataFrame:
+    """Findings of one vessel; by default the first in the table of vessel ratings."""
+    if vessel is None:
+        vessel = load_archive(spark, path).vessel_capacities.orderBy("position").first().vessel
+    return scope.scope_vessel(run_validation(spark, path).findings, vessel)
+
+
 def filter_findings(spark: SparkSession, path: str,
                     issue_types: tuple[str, ...] = ("Date", "SFOC", "Low MGO ROB", "Multiple DGs"),
                     severities: tuple[str, ...] = ("High", "Medium"),
@@ -397,7 +404,10 @@ def captain_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def summary_bullets(spark: SparkSession, path: str) -> DataFrame:
-    v = run_validation(spark, path)
+    return _summary(run_validation(spark, path))
+
+
+def _summary(v: Validation) -> DataFrame:
     types = ranking.top_issue_types(kpis.by_issue_type(v.findings), 8)
     attention = ranking.vessels_needing_attention(kpis.vessel_summary(_scores(v)), 8)
     return messages.summary_bullets(types, attention)
@@ -405,8 +415,7 @@ def summary_bullets(spark: SparkSession, path: str) -> DataFrame:
 
 def message_templates(spark: SparkSession, path: str) -> DataFrame:
     v = run_validation(spark, path)
-    bullets = messages.issue_bullets(v.findings)
-    return messages.message_templates(_scores(v), v.findings, bullets)
+    return messages.message_templates(_scores(v), messages.issue_bullets(v.findings), _summary(v))
 
 
 def export_findings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -432,10 +441,7 @@ def review_tables(v: Validation, rule_ids: list[str] | None = None) -> dict[str,
     spark = v.reports.sparkSession
     found = v.findings if rule_ids is None else findings_of(v.evaluated, kpis.scoped_issues(rule_ids))
     scores = _scores(v, rule_ids)
-    letter = messages.captain_messages(
-        v.reports.withColumn("ship_name", F.lit("All vessels")),
-        found.withColumn("ship_name", F.lit("All vessels")),
-    )
+    letter = messages.captain_messages(v.reports, found, one_scope=scope.ALL_VESSELS)
     return {
         "summary": kpis.portfolio_summary(scores),
         "captain_message": letter,
@@ -478,7 +484,7 @@ def fleet_quality_report(spark: SparkSession, path: str,
     scores = _scores(scoped, chosen)
     vessels = kpis.vessel_summary(scores)
     if vessel is not None and vessel != scope.ALL_VESSELS:
-        evaluated = evaluated.filter(cleaning.strip_ws(F.col("ship_name")) == F.lit(vessel))
+        evaluated = scope.scope_vessel(evaluated, vessel)
         scoped = Validation(v.settings, v.files, v.reports, v.mapping, v.baseline, evaluated)
         scores = _scores(scoped, chosen)
     found = findings_of(evaluated, kpis.scoped_issues(chosen))
@@ -489,6 +495,7 @@ def fleet_quality_report(spark: SparkSession, path: str,
         "headline_kpis": kpis.headline_kpis(scores),
         "top_issue_types": ranking.top_issue_types(kpis.by_issue_type(found)),
         "top_vessels": ranking.top_vessels(vessels),
+        "top_fleets": ranking.top_fleets(kpis.fleet_summary(vessels)),
         "vessels_needing_attention": ranking.vessels_needing_attention(vessels),
         "captain_messages": messages.captain_messages(evaluated, found),
     })
