@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,14 +195,16 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     """
     tagger = documents.sparkSession.sparkContext.broadcast(trained_tagger())
 
-    @F.pandas_udf("string")
-    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            whole = texts.fillna("").tolist()
-            clean = [masked(t, spans) for t, (_, spans) in zip(whole, find_spans(whole, tagger.value), strict=True)]
-            yield texts.where(texts.isna(), clean)
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                texts = part["text"].to_pylist()
+                found = find_spans([text or "" for text in texts], tagger.value)
+                clean = [text and masked(text, spans) for text, (_, spans) in zip(texts, found, strict=True)]
+                place = part.schema.get_field_index("text")
+                yield part.set_column(place, part.schema.field(place), pa.array(clean, part.schema.field(place).type))
 
-    result = documents.withColumn("text", mask("text"))
+    result = documents.mapInArrow(mask, documents.schema)
     if "n_chars" in documents.columns:
         result = result.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return result
