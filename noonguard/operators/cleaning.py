@@ -100,12 +100,30 @@ def clean_reports(archive, files: DataFrame | None = None) -> DataFrame:
     Measures are doubles (null when unparseable), timestamps ``timestamp_ntz``; the text
     fields and the raw cells some rules need are carried unchanged.
     """
-    raw = canonical_reports(archive, files).select(
+    return typed_reports(canonical_reports(archive, files))
+
+
+def report_cells(archive, fields: tuple[str, ...]) -> DataFrame:
+    """Every report as in ``clean_reports``, with the raw text of ``fields`` and nulls for the rest.
+
+    For jobs on few fields that need no spreadsheet row numbers: copies of a row go with one
+    aggregation over those fields.
+    """
+    files = current_readable_files(archive.report_files).select("file_id", "file_name", "sheet_name")
+    rows = archive.noon_reports.filter(any_field_present()).select("file_id", "source_row", *fields).distinct()
+    return rows.join(files, "file_id").withColumns(
+        {f: F.lit(None).cast("string") for f in FIELDS if f not in fields} | {"excel_row": F.lit(None).cast("bigint")}
+    )
+
+
+def typed_reports(reports: DataFrame, measures: tuple[str, ...] = MEASURE_FIELDS) -> DataFrame:
+    """Canonical reports with ``measures`` parsed, timestamps read and lookup keys derived."""
+    raw = reports.select(
         "file_id", "source_row", "file_name", "sheet_name", "excel_row",
         *[F.col(f).alias(f"_raw_{f}") for f in FIELDS],
     )
     parsed = with_parsed_timestamps(
-        with_parsed_numbers(raw, {f: f"_raw_{f}" for f in MEASURE_FIELDS}),
+        with_parsed_numbers(raw, {f: f"_raw_{f}" for f in measures}) if measures else raw,
         {"start_gmt": "_raw_start_gmt", "end_gmt": "_raw_end_gmt"},
     )
     return parsed.select(
@@ -119,7 +137,7 @@ def clean_reports(archive, files: DataFrame | None = None) -> DataFrame:
         "start_gmt", "end_gmt",
         F.to_date("start_gmt").alias("report_date"),
         sea_flag(F.col("_raw_state_name"), F.col("_raw_report_type")).alias("is_sea"),
-        *MEASURE_FIELDS,
+        *measures,
     )
 
 

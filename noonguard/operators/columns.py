@@ -76,11 +76,11 @@ def header_columns(key: str) -> str:
     return f"hdr_{key}"
 
 
-def bound_headers(mapping: DataFrame) -> DataFrame:
+def bound_headers(mapping: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
     """The mapping pivoted to one row per file: ``hdr_<field>`` holds the bound header or null."""
     bound = F.when(F.col("matched_column") != "", F.col("matched_column"))
     return mapping.groupBy("file_id").agg(
-        *[F.max(F.when(F.col("column_key") == k, bound)).alias(header_columns(k)) for k in FIELDS]
+        *[F.max(F.when(F.col("column_key") == k, bound)).alias(header_columns(k)) for k in fields]
     )
 
 

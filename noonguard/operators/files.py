@@ -44,6 +44,11 @@ def with_current_flag(files: DataFrame) -> DataFrame:
     )
 
 
+def readable_files(files: DataFrame) -> DataFrame:
+    """All versions of the files that can be validated; columns as in ``current_readable_files``."""
+    return files.filter(is_readable(files)).select("file_id", "file_name", "sheet_name", "landed_at")
+
+
 def current_readable_files(files: DataFrame) -> DataFrame:
     """The files whose reports are validated: current version and readable.
 

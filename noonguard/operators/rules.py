@@ -291,6 +291,15 @@ def finding_column(rule: Rule) -> str:
     return f"_f_{rule.column_suffix}"
 
 
+def evaluate_rule(context: DataFrame, settings: RunSettings, rule: Rule, keep: list[str]) -> DataFrame:
+    """``keep`` columns and the finding of one check, for the reports that it flags."""
+    if rule.rule_id == "R25":
+        first, second = generator_stages(settings)
+        context = context.selectExpr(*first).selectExpr(*second)
+    finding = f"{rule_checks(settings)[rule.rule_id]} AS {finding_column(rule)}"
+    return context.selectExpr(*keep, finding).where(f"{finding_column(rule)} IS NOT NULL")
+
+
 def evaluate(context: DataFrame, settings: RunSettings, keep: list[str]) -> DataFrame:
     """Apply every check to every report row.
 
@@ -309,4 +318,4 @@ def evaluate(context: DataFrame, settings: RunSettings, keep: list[str]) -> Data
     return found.selectExpr("*", f"{issues} AS issues")
 
 
-__all__ = ["evaluate", "finding_column", "rule_checks", "generator_stages"]
+__all__ = ["evaluate", "evaluate_rule", "finding_column", "rule_checks", "generator_stages"]

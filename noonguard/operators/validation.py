@@ -3,9 +3,8 @@ run the checks, and expose findings and per-report results.
 
 Join plan. Reports are the only large table. Everything joined to them is small and keyed
 by file or vessel: per-file context (bound headers and the consumption baseline, one row per
-file) and the fixed capacity table. Per-file context is broadcast when the number of files is
-proven small by a count; otherwise it is a shuffle join, where adaptive execution splits a
-file that holds a large share of rows. The capacity lookup never shuffles reports.
+file) and the capacity table. Spark broadcasts them by their size, or else joins by shuffle, where
+adaptive execution splits a file that holds a large share of rows.
 """
 
 from __future__ import annotations
@@ -15,15 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..catalog import RULES
+from ..catalog import MEASURE_FIELDS, RULES, Rule
 from ..config import RunSettings
 from ..functions.display import shortest_decimal
 from ..sources.tables import Archive
-from ..session import fits, run_dir, write_table
-from .cleaning import MAX_BROADCAST_FILES, SEA_NOTE, clean_reports
+from ..session import run_dir, write_table
+from .cleaning import SEA_NOTE, clean_reports, report_cells, typed_reports
 from .columns import bound_headers, resolve_columns, skipped_rules
 from .files import current_readable_files
-from .rules import evaluate, finding_column
+from .rules import evaluate, evaluate_rule, finding_column
 from .vessels import attach_capacities
 
 LINEAGE = (
@@ -103,14 +102,39 @@ def validate(
     reports = write_table(clean_reports(archive, files), f"{base}/reports")
     mapping = resolve_columns(files, archive.sheet_headers, archive.field_aliases)
     baseline = consumption_baseline(reports, files, settings)
-    per_file = bound_headers(mapping).join(baseline, "file_id", "right")
-    if fits(files, MAX_BROADCAST_FILES):
-        per_file = F.broadcast(per_file)
-    context = attach_capacities(reports.join(per_file, "file_id", "left"), archive.vessel_capacities)
-    evaluated = write_table(evaluate(context, settings, keep=list(LINEAGE)), f"{base}/evaluated")
+    checked = checked_reports(reports, mapping, baseline, archive.vessel_capacities, settings)
+    evaluated = write_table(checked, f"{base}/evaluated")
     return Validation(settings, files, reports, mapping, baseline, evaluated)
 
 
+def checked_reports(reports: DataFrame, mapping: DataFrame, baseline: DataFrame, capacities: DataFrame,
+                    settings: RunSettings) -> DataFrame:
+    """Clean reports with the findings of all checks at ``settings``."""
+    per_file = bound_headers(mapping).join(baseline, "file_id", "right")
+    context = attach_capacities(reports.join(per_file, "file_id", "left"), capacities)
+    return evaluate(context, settings, keep=list(LINEAGE))
+
+
+def findings_of_rule(archive: Archive, settings: RunSettings, rule: Rule) -> DataFrame:
+    """The findings of one rule, from the fields that it reads; columns as in ``rule_findings``.
+
+    Nothing is written, and of the report rows only those fields and the two that tell sea reports
+    are parsed and moved.
+    """
+    fields = tuple(dict.fromkeys((*rule.inputs, "state_name", "report_type")))
+    measures = tuple(f for f in fields if f in MEASURE_FIELDS)
+    files = current_readable_files(archive.report_files)
+    reports = typed_reports(report_cells(archive, fields), measures)
+    mapping = resolve_columns(files, archive.sheet_headers, archive.field_aliases)
+    per_file = bound_headers(mapping.where(F.col("column_key").isin(*rule.inputs)), rule.inputs)
+    if rule.rule_id == "R21":
+        per_file = per_file.join(consumption_baseline(reports, files, settings), "file_id")
+    context = reports.join(per_file, "file_id", "left")
+    if rule.rule_id == "R25":
+        context = attach_capacities(context, archive.vessel_capacities)
+    return rule_findings(evaluate_rule(context, settings, rule, ["file_id", "source_row"]), rule.rule_id)
+
+
 def text_or_empty(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit("")).alias(c)
 

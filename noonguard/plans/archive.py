@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from ..catalog import RULES_BY_ID, rule_catalog
 from ..config import RunSettings, profile_thresholds
-from ..operators import cleaning, kpis, messages, ranking, scope
+from ..operators import cleaning, history, kpis, messages, ranking, scope
 from ..operators.columns import resolve_columns as resolve_columns_of
 from ..operators.columns import skipped_rules as skipped_of
-from ..operators.files import current_readable_files, quarantine_files as quarantine_of
+from ..operators.files import current_readable_files, readable_files
+from ..operators.files import quarantine_files as quarantine_of
 from ..operators.files import source_fingerprints as fingerprints_of
 from ..operators.validation import (
-    Validation, checked_rows_of, findings_of, generator_load_of, rule_findings, validate,
+    Validation, checked_reports, checked_rows_of, findings_of, findings_of_rule, generator_load_of, validate,
 )
+from ..operators.validation import consumption_baseline as baseline_of
 from ..operators.vessels import vessel_capacity_lookup as capacity_lookup_of
 from ..session import run_dir, write_table
 from ..sources.sinks import write_bundle, write_csv_with_bom, write_text_per_group
@@ -131,7 +133,11 @@ def vessel_capacity_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def consumption_baseline(spark: SparkSession, path: str) -> DataFrame:
-    return run_validation(spark, path).baseline
+    """Per file, the mean consumption difference that outliers are measured against."""
+    archive = load_archive(spark, path)
+    fields = ("difference_pct",)
+    return baseline_of(cleaning.typed_reports(cleaning.report_cells(archive, fields), fields),
+                       current_readable_files(archive.report_files), settings_for(archive))
 
 
 # --- validation ------------------------------------------------------------------------------
@@ -158,7 +164,8 @@ def _rule_query(rule_id: str):
     rule = RULES_BY_ID[rule_id]
 
     def query(spark: SparkSession, path: str) -> DataFrame:
-        found = rule_findings(run_validation(spark, path).evaluated, rule_id)
+        archive = load_archive(spark, path)
+        found = findings_of_rule(archive, settings_for(archive), rule)
         value = "value_text" if _uses_text(rule_id) else "value_num"
         return found.select("file_id", "source_row", value, "message", "expected", "columns")
 
@@ -312,6 +319,40 @@ def combine_results(spark: SparkSession, path: str, split_at: dt.datetime = dt.d
     return early.findings.unionByName(late.findings)
 
 
+# --- history -----------------------------------------------------------------------------------
+
+def reporting_gaps(spark: SparkSession, path: str, as_of: dt.date = REVIEW_DATE) -> DataFrame:
+    """Days on which a vessel sent no report."""
+    cells = cleaning.report_cells(load_archive(spark, path), ("ship_name", "start_gmt"))
+    return history.reporting_gaps(cleaning.typed_reports(cells, ()), as_of)
+
+
+def recurring_issues(spark: SparkSession, path: str) -> DataFrame:
+    """Faults that a vessel reports several times in a row."""
+    return history.recurring_issues(run_validation(spark, path).evaluated)
+
+
+def correction_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """Findings that a file sent again fixed, left open or brought in."""
+    archive = load_archive(spark, path)
+    versions = readable_files(archive.report_files)
+    return history.correction_outcomes(versions, validate(archive, settings_for(archive), versions).evaluated)
+
+
+def threshold_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Findings that each threshold profile would add and remove. Reports are cleaned once."""
+    archive = load_archive(spark, path)
+    v, base = run_validation(spark, path), run_dir(spark, "threshold_impact")
+    names = sorted(r.profile for r in archive.threshold_profiles.select("profile").distinct().collect())
+    for name in names:
+        settings = settings_for(archive, name)
+        evaluated = v.evaluated if name == "default" else checked_reports(
+            v.reports, v.mapping, baseline_of(v.reports, v.files, settings), archive.vessel_capacities, settings)
+        evaluated.select(F.lit(name).alias("profile"), "file_id", "source_row",
+                         F.explode("issues.rule_id").alias("rule_id")).write.mode("append").parquet(base)
+    return history.threshold_impact(spark.read.parquet(base), [name for name in names if name != "default"])
+
+
 # --- rankings --------------------------------------------------------------------------------
 
 def top_issue_types(spark: SparkSession, path: str, k: int = 10) -> DataFrame:

@@ -1,0 +1 @@
+"""Validation of report files while they land."""
