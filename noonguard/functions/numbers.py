@@ -5,9 +5,6 @@ sign belongs to the hours only, so ``-1:30`` is -0.5), and plain decimals once e
 and ``,`` is removed (``1,250`` is 1250; text that held a ``%`` is divided by 100). Anything
 else, including ``tbc``, ``nan``, ``inf`` and ``1d``, is null. A bare number is never
 rescaled, so ``75`` in a fraction column stays 75.
-
-Parsing runs as three narrow projections (strip, split, assemble) so that each intermediate
-text is computed once per cell and the generated code stays small even for 27 columns.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .text import strip_ws
 
+ORDINARY_NUMBER = r"^-?[0-9]{1,15}(\.[0-9]{1,30})?$"
 HOURS_MINUTES = r"^-?[0-9]+:[0-9]+$"
 HOURS_MINUTES_SECONDS = r"^-?[0-9]+:[0-9]+:[0-9]+$"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -36,18 +34,17 @@ def with_parsed_numbers(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add each ``out`` column of ``columns`` (out -> raw text column) as a parsed double.
 
     All cells of a row are parsed as one array with a single lambda, so the generated code
-    stays the same size however many columns are parsed.
+    stays the same size however many columns are parsed. Most cells are plain numbers and are
+    cast at once; only the others go through all forms.
     """
-    outs = list(columns)
-    cells = F.array(*[F.col(columns[o]) for o in outs])
-    stripped = F.transform(cells, strip_ws)
-    pieces = F.transform(stripped, lambda t: F.struct(
-        t.alias("t"), without_marks(t).alias("b"), F.split(t, ":").alias("p")
-    ))
-    values = F.transform(pieces, lambda s: _assemble(s.getField("t"), s.getField("b"), s.getField("p")))
-    parsed = df.withColumn("_parsed_numbers", values)
-    return parsed.withColumns(
-        {o: F.get(F.col("_parsed_numbers"), i) for i, o in enumerate(outs)}
+    def parsed(raw: Column) -> Column:
+        return F.when(raw.isNull(), F.lit(None).cast("double")).when(
+            raw.rlike(ORDINARY_NUMBER), raw.try_cast("double")).otherwise(parse_number(raw))
+
+    cells = F.array(*[F.col(raw) for raw in columns.values()])
+    values = df.withColumn("_parsed_numbers", F.transform(cells, parsed))
+    return values.withColumns(
+        {out: F.get(F.col("_parsed_numbers"), i) for i, out in enumerate(columns)}
     ).drop("_parsed_numbers")
 
 
