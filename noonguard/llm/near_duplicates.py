@@ -7,9 +7,10 @@
 3. Within a neighbourhood an exact search over inverted lists connects the similar sets.
 
 A neighbourhood too large for one task is searched in blocks. Then one set of each class found is
-compared across the blocks, which mostly joins all classes into one; sets that remain outside the
-largest class are searched against every block. So no link is lost, and a group of near copies,
-however large, is never compared pair by pair.
+compared across the blocks, those of the largest classes together, which joins the parts of a large
+group of near copies. What may still be linked are sets that share a band with another class: these
+are searched in pairs of blocks. So no link is lost, no task holds more than a block's elements, and
+a group of near copies, however large, is never compared pair by pair.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.positions import positions
 from ..session import run_dir, write_table
 from .components import connected_components
 from .set_search import SimilarSets
@@ -132,6 +134,46 @@ def with_row_key(documents: DataFrame) -> DataFrame:
     return documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
+def leading_sets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The set that names each class of ``found``, in blocks that start with the largest classes."""
+    classes = found.groupBy("neighbourhood", F.col("label").alias("code")).agg(F.count("*").alias("sets"))
+    ranked = positions(classes, ["neighbourhood"], [F.desc("sets"), F.asc("code")], "place").select("code", "place")
+    leaders = members.join(ranked, "code")
+    sizes = leaders.groupBy("neighbourhood").agg(
+        F.count("*").alias("leaders"), F.ceil(F.sum("size") / BLOCK_ELEMENTS).alias("parts"))
+    return leaders.join(sizes, "neighbourhood").withColumn("label", F.col("code")).withColumn(
+        "block", F.expr("(place - 1) * parts DIV leaders"))
+
+
+def block_pairs(sets: DataFrame, folder: str) -> DataFrame:
+    """``code``, ``label``, ``neighbourhood`` and ``block`` for sets that share a band with another class.
+
+    They are dealt to parts of half a block, those of a large class to parts of their own. Two parts
+    are a block if sets of different classes share a band in them, so a large class never meets itself.
+    """
+    bands = sets.withColumn("band", F.explode("bands")).drop("bands")
+    mixed_bands = bands.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
+        "low <> high").select("band")
+    bands = write_table(bands.join(mixed_bands, "band"), f"{folder}/mixed_bands")
+    still = bands.drop("band").distinct()
+    half = BLOCK_ELEMENTS / 2
+    classes = still.groupBy("label").agg(F.sum("size").alias("elements")).select(
+        "label", F.when(F.col("elements") > half, F.col("label")).otherwise(F.lit(b"")).alias("own"))
+    still = still.join(classes, "label")
+    parts = still.groupBy("neighbourhood", "own").agg(F.ceil(F.sum("size") / half).alias("parts"))
+    still = write_table(still.join(parts, ["neighbourhood", "own"]).select(
+        "code", "label", "neighbourhood",
+        F.xxhash64("neighbourhood", "own", F.pmod(F.xxhash64("code"), F.col("parts"))).alias("part")), f"{folder}/parts")
+    held = bands.select("code", "band").join(still, "code").groupBy("band", "part").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"))
+    pairs = held.alias("a").join(held.alias("b"), "band").where(
+        "a.part <= b.part AND least(a.low, b.low) <> greatest(a.high, b.high)").select(
+        F.col("a.part").alias("one"), F.col("b.part").alias("other")).distinct()
+    blocks = pairs.select(F.xxhash64("one", "other").alias("block"), F.explode(
+        F.array_distinct(F.array("one", "other"))).alias("part"))
+    return still.join(blocks, "part").drop("part")
+
+
 def similar_classes(rows: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
     """``code`` and ``label`` of the sets that are similar to another; ``label`` names their class."""
     sets = rows.where("code IS NOT NULL").groupBy("code").agg(
@@ -154,16 +196,11 @@ def similar_classes(rows: DataFrame, documents: DataFrame, folder: str) -> DataF
     if large.isEmpty():
         return found.select("code", "label")
 
-    split = members.drop("label").where("blocks > 1")
-    leaders = split.join(large.where("code = label").select("code", "label"), "code").withColumn("block", F.lit(0))
-    large = write_table(relabelled(large, search_blocks(leaders)), f"{folder}/led")
-    sizes = large.groupBy("neighbourhood", "label").count()
-    largest = sizes.groupBy("neighbourhood").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    labelled = split.join(large.select("code", "label"), "code").join(largest, "neighbourhood")
-    outside = labelled.where("label <> largest")
-    everywhere = outside.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    open_places = outside.select("neighbourhood").distinct()
-    links = search_blocks(labelled.where("label = largest").join(open_places, "neighbourhood").unionByName(everywhere))
+    split = members.drop("label", "block").where("blocks > 1")
+    large = write_table(relabelled(large, search_blocks(leading_sets(split, large))), f"{folder}/led")
+    pairs = block_pairs(large.select("code", "label").join(sets.select("code", "size", "bands"), "code")
+                        .join(places, "code"), folder)
+    links = search_blocks(split.drop("neighbourhood").join(pairs, "code"))
     return found.where("blocks = 1").select("code", "label").unionByName(
         relabelled(large, links).select("code", "label"))
 

@@ -50,6 +50,27 @@ def test_a_chain_of_copies(spark, monkeypatch, block_elements):
     assert joined(spark.createDataFrame(rows, "doc_id bigint, text string")) == all_pairs(rows)
 
 
+def test_related_sets_stay_in_bounded_blocks(spark, monkeypatch):
+    """Texts from one template, most too different to be linked, with near copies in between."""
+    draw, template, rows = random.Random(7), [f"w{i}" for i in range(100)], []
+    for doc_id in range(1, 121):
+        own = [f"own{doc_id}x{i}" for i in range(draw.choice((20, 25, 30)))]
+        rows.append((doc_id, " ".join(template + own)))
+        if doc_id % 10 == 0:
+            rows.append((1_000 + doc_id, " ".join(template + own + ["more"])))
+    held, search_blocks = [], near_duplicates.search_blocks
+
+    def watched(sets):
+        held.extend(row["n"] for row in sets.groupBy("neighbourhood", "block").agg({"size": "sum"}).toDF(
+            "neighbourhood", "block", "n").collect())
+        return search_blocks(sets)
+
+    monkeypatch.setattr(near_duplicates, "search_blocks", watched)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ELEMENTS", 4_000)
+    assert joined(spark.createDataFrame(rows, "doc_id bigint, text string")) == all_pairs(rows)
+    assert len(held) > 4 and max(held) < 2 * 4_000
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = near_duplicates.distinct_documents(odd_documents)
     assert kept.columns == odd_documents.columns
