@@ -1,9 +1,9 @@
 """Extracts the main text of web pages with wrappers inferred for each site.
 
 The streams of a site's pages (see ``page_streams``) are merged into one wrapper. Its slots tell
-which texts belong to the article: those inside an element that holds articles or, on pages without
-one, those that are not the same throughout the site. Menus, notices, adverts, forms, comments and
-the like are known by the names of the elements around them.
+which texts belong to the article: those that are not the same throughout the site. That a text is
+inside an element that holds articles is a hint: its slot counts as fixed only if every page has it.
+Menus, notices, adverts, forms, comments and the like are known by the names of the elements around them.
 """
 
 from __future__ import annotations
@@ -114,8 +114,8 @@ def place_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def article_slots(pages: DataFrame) -> DataFrame:
     """``site``, ``stream_key`` and ``kept``: the texts of a stream that belong to the article.
 
-    Outside articles a text is part of the site's frame if most of its pages have it and it is the
-    same on all of these, unless the pages are copies of each other throughout.
+    A text is part of the site's frame if most of its pages have it, or all of them for a text in an
+    article element, and it is the same on all of these, unless the pages are copies throughout.
     """
     folder = run_dir(pages.sparkSession, "page_slots")
     read = pages.select("site", "html").mapInArrow(read_pages, "site string, stream string, texts array<bigint>")
@@ -131,17 +131,17 @@ def article_slots(pages: DataFrame) -> DataFrame:
         .mapInPandas(place_slots, "site string, stream string, text int, slot int, article boolean, beside boolean"),
         f"{folder}/placed")
     slots = placed.join(texts, ["site", "stream", "text"]).groupBy("site", "slot").agg(
-        F.sum("pages").alias("pages"), (F.min("low") == F.max("high")).alias("same"))
+        F.sum("pages").alias("pages"), (F.min("low") == F.max("high")).alias("same"),
+        F.bool_or("article").alias("hinted"))
     sites = (
         streams.groupBy("site").agg(F.sum("pages").alias("all_pages"))
         .join(slots.groupBy("site").agg(F.bool_and("same").alias("copies")), "site")
     )
     fixed = slots.join(sites, "site").select(
-        "site", "slot", F.expr("same AND NOT copies AND pages > 2 AND 2 * pages > all_pages").alias("fixed"))
-    with_article = placed.groupBy("site", "stream").agg(F.bool_or(F.expr("article AND NOT beside")).alias("has_article"))
+        "site", "slot", F.expr(
+            "same AND NOT copies AND pages > 2 AND IF(hinted, pages >= all_pages, 2 * pages > all_pages)").alias("fixed"))
     return (
-        placed.join(fixed, ["site", "slot"]).join(with_article, ["site", "stream"])
-        .where("NOT beside AND IF(has_article, article, NOT fixed)")
+        placed.join(fixed, ["site", "slot"]).where("NOT beside AND NOT fixed")
         .groupBy("site", F.xxhash64("stream").alias("stream_key")).agg(F.collect_list("text").alias("kept"))
     )
 

@@ -42,6 +42,13 @@ def test_frame_of_a_site_without_articles(spark):
     assert found[10] == "same"
 
 
+def test_a_body_outside_of_article_elements(spark):
+    page = ("<div><h3>Our shop is open</h3></div><div><p>story {n}</p></div>"
+            "<article class='card'><p>teaser {n}</p></article>").format
+    found = texts(spark, [(n, "https://news.example/a", page(n=n)) for n in range(6)])
+    assert [text for _, text, _ in found] == [f"story {n}\n\nteaser {n}" for n in range(6)]
+
+
 def test_no_pages(spark):
     assert texts(spark, []) == []
 
