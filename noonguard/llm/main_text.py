@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir, write_table
-from .page_streams import parse_page
+from .page_streams import END, TEXT, parse_page
 from .word_codes import chunks
 from .wrappers import merge, paths, slots_in
 
@@ -27,28 +28,55 @@ STREAMS_AT_ONCE = 256
 
 ARTICLE = frozenset("article main post entry story content".split())
 BESIDE_TAGS = frozenset("<nav <footer <aside <form <button <dialog <head <title <menu <iframe".split())
-BESIDE_WORDS = frozenset(
+#: Whole names of classes, ids and roles.
+BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo promotion related replies reply respond search share sharing sidebar signup social "
-    "sponsor sponsored subscribe widget".split())
+    "sponsor sponsored subscribe widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area comments-section "
+    "cookie-banner cookie-bar cookie-consent cookie-notice main-menu main-nav main-navigation nav-bar nav-menu "
+    "newsletter-signup related-articles related-posts share-bar share-buttons site-footer site-nav site-navigation "
+    "social-links social-share".split())
 
 
 def in_article(path: list[str]) -> bool:
-    return any(ARTICLE & set(name[1:].split(".")) for name in path if not name.startswith(("<body", "<html")))
+    return any(ARTICLE & set(re.split("[.-]", name[1:])) for name in path if not name.startswith(("<body", "<html")))
 
 
 def beside(path: list[str]) -> bool:
     """Whether an element around a text is a menu, notice or the like; a header is one outside articles."""
     for depth, name in enumerate(path):
-        tag, *words = name.split(".")
-        if tag in BESIDE_TAGS or (tag != "<body" and BESIDE_WORDS & set(words)):
+        tag, *names = name.split(".")
+        if tag in BESIDE_TAGS or (tag != "<body" and BESIDE_NAMES & set(names)):
             return True
-        if (tag == "<header" or "header" in words) and not in_article(path[:depth + 1]):
+        if (tag == "<header" or {"header", "site-header"} & set(names)) and not in_article(path[:depth + 1]):
             return True
     return False
 
 
+def article_freed(stream: list[str]) -> list[str]:
+    """``stream`` without the names that tell of menus and the like on the article and what contains it.
+
+    The article is the first article element outside of menus, forms and the like, or else the first main element.
+    """
+    for wanted in ("<article", "<main"):
+        around: list[int] = []
+        for place, token in enumerate(stream):
+            if token.startswith(END):
+                around.pop()
+            elif token != TEXT:
+                around.append(place)
+                tags = [stream[i].split(".")[0] for i in around]
+                if tags[-1] == wanted and not BESIDE_TAGS & set(tags):
+                    freed = list(stream)
+                    for i in around:
+                        tag, *names = stream[i].split(".")
+                        freed[i] = ".".join([tag, *(name for name in names if name not in BESIDE_NAMES)])
+                    return freed
+    return stream
+
+
 def text_hash(blocks: list[str]) -> int:
     digest = hashlib.blake2b("\n".join(blocks).encode("utf-8", "surrogatepass"), digest_size=8)
     return int.from_bytes(digest.digest(), "big", signed=True)
@@ -106,7 +134,7 @@ def place_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for site, stream, wrapper in zip(batch["site"], batch["stream"], batch["wrapper"]):
             tokens = json.loads(stream)
             whole = [token for token, _ in json.loads(wrapper)]
-            for text, (slot, path) in enumerate(zip(slots_in(whole, tokens), paths(tokens))):
+            for text, (slot, path) in enumerate(zip(slots_in(whole, tokens), paths(article_freed(tokens)))):
                 rows.append((site, stream, text, slot, in_article(path), beside(path)))
         yield pd.DataFrame(rows, columns=["site", "stream", "text", "slot", "article", "beside"])
 

@@ -58,10 +58,10 @@ class Element:
 
 
 def element_name(tag: str, attributes: str) -> str:
-    """The tag and the words of its class, id and role, without numbers that tell pages apart."""
+    """The tag and the names in its class, id and role, without numbers that tell pages apart."""
     words = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-    words = sorted({w for w in re.split(r"[^a-z]+", words.lower()) if w})
-    return ".".join([f"<{tag}", *words])
+    names = {re.sub(r"[^a-z]+", "-", word).strip("-") for word in words.lower().split()}
+    return ".".join([f"<{tag}", *sorted(names - {""})])
 
 
 def parse_page(html: str) -> Element:

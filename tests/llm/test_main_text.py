@@ -16,6 +16,9 @@ PAGES = {
     "plain": ("just text &lt;p&gt;", "just text <p>"),
     "null": (None, ""),
     "empty": ("", ""),
+    "sidebar wrap": ("<div class='content-sidebar-wrap'><article class='post category-social'><p>a</article></div>", "a"),
+    "widget": ("<div class='widget'><article class='social'><p>a<div class='comments'>b</div></article></div>"
+               "<div class='comments'><article>c</article></div>", "a"),
     "unclosed": ("<article><p>a <b c <p>d</p><script>x", "a <b c\n\nd"),
     "long": ("<article>" + "<p>word word</p>" * 20_000 + "</article>", "\n\n".join(["word word"] * 20_000)),
 }
