@@ -16,6 +16,7 @@ a group of near copies, however large, is never compared pair by pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -30,28 +31,37 @@ from .word_codes import SPACED_WORDS, chunks, mixed, runs, split_words
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
-BANDS, BAND_HASHES = 50, 8
+#: Similar sets agree in no band with a chance of one in this many.
+PAIRS_PER_MISS = 8_000_000
+MOST_HASHES = 500
 #: Elements of the sets that one task searches at a time.
 BLOCK_ELEMENTS = 1_000_000
 
 _DRAW = np.random.default_rng(11)
-_MASKS = _DRAW.integers(0, 2**32, BANDS * BAND_HASHES, dtype=np.uint32)
-_FACTORS = _DRAW.integers(0, 2**32, BANDS * BAND_HASHES, dtype=np.uint32) | np.uint32(1)
+_MASKS = _DRAW.integers(0, 2**32, MOST_HASHES, dtype=np.uint32)
+_FACTORS = _DRAW.integers(0, 2**32, MOST_HASHES, dtype=np.uint32) | np.uint32(1)
 
 SKETCH = "doc_id bigint, row_key bigint, n_shingles bigint, code binary, bands array<bigint>"
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and hashes in each, as long as ``MOST_HASHES`` allow, for sets similar to ``percent``."""
+    same = min(percent, 99) / 100
+    shapes = [(ceil(-log(PAIRS_PER_MISS) / log1p(-same**hashes)), hashes) for hashes in range(1, 21)]
+    return max((s for s in shapes if s[0] * s[1] <= MOST_HASHES), key=lambda s: s[1])
+
+
+def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Ascending codes of the distinct shingles of each text.
 
     A text with fewer words than a shingle has them all as its only one; one without words has none.
     """
     words = split_words(texts, SPACED_WORDS)
-    codes = runs(words.codes, SHINGLE_WORDS)
+    codes = runs(words.codes, size)
     sets = []
     for first, end in zip(words.first.tolist(), words.first[1:].tolist()):
-        if end - first >= SHINGLE_WORDS:
-            ordered = np.sort(codes[first:end - SHINGLE_WORDS + 1])
+        if end - first >= size:
+            ordered = np.sort(codes[first:end - size + 1])
             sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
         else:
             sets.append(runs(words.codes[first:end], end - first) if end > first else codes[:0])
@@ -63,26 +73,27 @@ def set_code(elements: np.ndarray) -> bytes:
     return np.array([mixed(elements).sum(), mixed(elements ^ np.uint64(0x5555555555555555)).sum()]).tobytes()
 
 
-def band_codes(sets: list[np.ndarray]) -> np.ndarray:
+def band_codes(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
     """For each non-empty set, one code a band of its minimum hashes."""
+    count, hashes = band_shape(percent)
     first = np.cumsum([0, *map(len, sets[:-1])])
     elements = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    minima = np.empty((len(sets), BANDS * BAND_HASHES), np.uint64)
-    for i, (mask, factor) in enumerate(zip(_MASKS, _FACTORS, strict=True)):
+    minima = np.empty((len(sets), count * hashes), np.uint64)
+    for i, (mask, factor) in enumerate(zip(_MASKS[:count * hashes], _FACTORS)):
         minima[:, i] = np.minimum.reduceat((elements ^ mask) * factor, first)
-    bands = np.zeros((len(sets), BANDS), np.uint64)
-    for i in range(BAND_HASHES):
-        bands = mixed(bands + minima[:, i::BAND_HASHES] + np.uint64(1))
-    return mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    bands = np.zeros((len(sets), count), np.uint64)
+    for i in range(hashes):
+        bands = mixed(bands + minima[:, i::hashes] + np.uint64(1))
+    return mixed(bands + np.arange(count, dtype=np.uint64)).view(np.int64)
 
 
-def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Size, code and bands of the set of each text; without words, no code and no bands."""
     for batch in batches:
         for part in chunks(batch, "text"):
-            sets = shingle_sets(part["text"])
+            sets = shingle_sets(part["text"], words)
             full = [s for s in sets if len(s)]
-            bands = iter(band_codes(full).tolist() if full else [])
+            bands = iter(band_codes(full, percent).tolist() if full else [])
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], part["row_key"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_code(s) if len(s) else None for s in sets], pa.binary()),
@@ -90,9 +101,9 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "row_key", "n_shingles", "code", "bands"])
 
 
-def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def search(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Connected labels ``a``, ``b`` in each block of rows; rows of a block follow each other."""
-    block, index, seen = None, SimilarSets(SIMILAR_PERCENT), set()
+    block, index, seen = None, SimilarSets(percent), set()
 
     def connected() -> pa.RecordBatch:
         pairs = [(label, top) for label in list(index.above) if (top := index.class_of(label)) != label]
@@ -103,22 +114,22 @@ def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batch, "text"):
             keys = zip(part["neighbourhood"].to_pylist(), part["block"].to_pylist())
             for key, label, code, elements in zip(keys, part["label"].to_pylist(), part["code"].to_pylist(),
-                                                  shingle_sets(part["text"])):
+                                                  shingle_sets(part["text"], words)):
                 if key != block:
                     yield connected()
-                    block, index, seen = key, SimilarSets(SIMILAR_PERCENT), set()
+                    block, index, seen = key, SimilarSets(percent), set()
                 if code not in seen:
                     seen.add(code)
                     index.add(label, set(elements.tolist()))
     yield connected()
 
 
-def search_blocks(rows: DataFrame) -> DataFrame:
+def search_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Run ``search`` on ``rows`` by ``neighbourhood`` and ``block``."""
     return (
         rows.select("neighbourhood", "block", "label", "code", "text")
         .repartition("neighbourhood", "block").sortWithinPartitions("neighbourhood", "block")
-        .mapInArrow(search, "a binary, b binary")
+        .mapInArrow(lambda batches: search(batches, words, percent), "a binary, b binary")
     )
 
 
@@ -174,7 +185,7 @@ def block_pairs(sets: DataFrame, folder: str) -> DataFrame:
     return still.join(blocks, "part").drop("part")
 
 
-def similar_classes(rows: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+def similar_classes(rows: DataFrame, documents: DataFrame, folder: str, words: int, percent: int) -> DataFrame:
     """``code`` and ``label`` of the sets that are similar to another; ``label`` names their class."""
     sets = rows.where("code IS NOT NULL").groupBy("code").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
@@ -190,24 +201,25 @@ def similar_classes(rows: DataFrame, documents: DataFrame, folder: str) -> DataF
         "block", F.pmod(F.hash("code"), F.col("blocks"))).withColumn("label", F.col("code"))
     texts = with_row_key(documents.select("doc_id", "text")).select("row_key", "text")
     members = write_table(members.join(texts, "row_key"), f"{folder}/members")
-    found = members.drop("text").transform(relabelled, search_blocks(members))
+    found = members.drop("text").transform(relabelled, search_blocks(members, words, percent))
     found = write_table(found.select("code", "label", "neighbourhood", "blocks").distinct(), f"{folder}/found")
     large = found.where("blocks > 1")
     if large.isEmpty():
         return found.select("code", "label")
 
     split = members.drop("label", "block").where("blocks > 1")
-    large = write_table(relabelled(large, search_blocks(leading_sets(split, large))), f"{folder}/led")
+    large = write_table(relabelled(large, search_blocks(leading_sets(split, large), words, percent)), f"{folder}/led")
     pairs = block_pairs(large.select("code", "label").join(sets.select("code", "size", "bands"), "code")
                         .join(places, "code"), folder)
-    links = search_blocks(split.drop("neighbourhood").join(pairs, "code"))
+    links = search_blocks(split.drop("neighbourhood").join(pairs, "code"), words, percent)
     return found.where("blocks = 1").select("code", "label").unionByName(
         relabelled(large, links).select("code", "label"))
 
 
-def join_documents(documents: DataFrame) -> DataFrame:
+def join_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id``, ``row_key``, ``n_shingles``, ``component_id`` and ``class`` for each row of ``documents``.
 
+    Documents are similar if their sets of runs of ``words`` words have ``percent`` in common.
     ``component_id`` is the smallest id among the documents that similar ones connect, the row's own
     included. A null or empty text has no shingles and is alone; repeated rows are reported each and
     belong together; an empty table gives an empty result. ``class`` is what the rows of a group
@@ -215,8 +227,8 @@ def join_documents(documents: DataFrame) -> DataFrame:
     """
     folder = run_dir(documents.sparkSession, "near_duplicates")
     keyed = with_row_key(documents.select(F.col("doc_id").cast("bigint"), "text"))
-    rows = write_table(keyed.mapInArrow(sketch, SKETCH), f"{folder}/rows")
-    classes = similar_classes(rows, documents, folder)
+    rows = write_table(keyed.mapInArrow(lambda batches: sketch(batches, words, percent), SKETCH), f"{folder}/rows")
+    classes = similar_classes(rows, documents, folder, words, percent)
     placed = rows.drop("bands").join(classes, "code", "left").withColumn("class", F.coalesce("label", "code"))
     groups = placed.where("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("smallest"), F.count("*").alias("rows")).where("rows > 1")
@@ -224,7 +236,7 @@ def join_documents(documents: DataFrame) -> DataFrame:
         "doc_id", "row_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "class")
 
 
-def distinct_documents(documents: DataFrame) -> DataFrame:
+def distinct_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row of ``documents`` for each group of similar ones, all columns: that with the smallest id.
 
     A row with an id is preferred to one without. Rows that repeat another's id and text go; a text
@@ -232,7 +244,7 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     keep = (
-        join_documents(documents)
+        join_documents(documents, words, percent)
         .groupBy("class", F.when(F.col("class").isNull(), F.col("row_key")).alias("alone"))
         .agg(F.min_by("row_key", order).alias("row_key")).select("row_key")
     )

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from noonguard.llm import near_duplicates
 from noonguard.llm.set_search import occurring
 
@@ -60,10 +61,10 @@ def test_related_sets_stay_in_bounded_blocks(spark, monkeypatch):
             rows.append((1_000 + doc_id, " ".join(template + own + ["more"])))
     held, search_blocks = [], near_duplicates.search_blocks
 
-    def watched(sets):
+    def watched(sets, *likeness):
         held.extend(row["n"] for row in sets.groupBy("neighbourhood", "block").agg({"size": "sum"}).toDF(
             "neighbourhood", "block", "n").collect())
-        return search_blocks(sets)
+        return search_blocks(sets, *likeness)
 
     monkeypatch.setattr(near_duplicates, "search_blocks", watched)
     monkeypatch.setattr(near_duplicates, "BLOCK_ELEMENTS", 4_000)
@@ -78,6 +79,13 @@ def test_one_document_of_each_group_stays(odd_documents):
         ["1", "4", "5", "6", "7", "9", "None", "None", "11", "12", "13", "14"])
 
 
+def test_a_copy_with_a_fifth_appended_goes_from_the_corpus(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, text), (2, text + "".join(f" more{i}" for i in range(70)))]
+    kept = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_occurrences_against_counting():
     draw = random.Random(5)
     for _ in range(300):
