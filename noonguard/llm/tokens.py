@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -21,8 +23,22 @@ def vocabulary_text(folder: str | None = None) -> str:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY).read_text(encoding="utf-8")
 
 
+@dataclass(frozen=True)
+class Encoder:
+    """The fast encoder of a vocabulary file, and the file's text."""
+
+    fast: tiktoken.Encoding
+    vocabulary: str
+
+
+@lru_cache(maxsize=1)
+def plain_encoder(vocabulary: str) -> Tokenizer:
+    """A slower encoder, which takes white space of any length."""
+    return Tokenizer.from_str(vocabulary)
+
+
 @lru_cache(maxsize=1)
-def encoding(vocabulary: str) -> tiktoken.Encoding:
+def encoding(vocabulary: str) -> Encoder:
     """An encoder for the text of a vocabulary file.
 
     Its ids are those of the ``tokenizers`` library for the same file, several times faster. In the
@@ -34,9 +50,16 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
     special = {token["content"]: token["id"] for token in model["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return Encoder(fast, vocabulary)
 
 
-def token_ids(text: str, encoder: tiktoken.Encoding) -> np.ndarray:
-    """Ids of ``text``; a special token written out in it counts as that token."""
-    return encoder.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+def token_ids(text: str, encoder: Encoder) -> np.ndarray:
+    """Ids of ``text``; a special token written out in it counts as that token.
+
+    The fast encoder's word pattern fails on about a million white-space characters in a row.
+    """
+    try:
+        return encoder.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+    except ValueError:
+        return np.array(plain_encoder(encoder.vocabulary).encode(text, add_special_tokens=False).ids, "<u4")

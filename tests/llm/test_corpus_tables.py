@@ -40,7 +40,7 @@ def test_a_heavier_shard_moves_documents_within_its_tree_only(spark):
 def test_token_ids_are_those_of_the_vocabulary_file():
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     encoder = encoding(vocabulary_text())
-    for text in ("", "Hello  world's\n\n 123 é漢­ x\t ", "a<|endoftext|>b", "\U0001f600" * 9, " " * 500 + "x"):
+    for text in ("", "Hello  world's\n\n 123 é漢­ x\t ", "a<|endoftext|>b", "\U0001f600" * 9, " " * 500 + "x", "a" + " " * 1_000_001 + "x"):
         assert token_ids(text, encoder).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
