@@ -4,6 +4,9 @@ A window of an item's words is a pattern. A shift table, indexed by a block of n
 tells how far the search may jump: far where the block is in no pattern, not at all where a pattern
 ends in it. There, buckets of patterns by their last block give the candidates, and comparing the
 words themselves confirms them.
+
+A large benchmark is searched in blocks of items, one after the other. The words that the blocks find
+in a document are then united, so tasks hold one block's patterns at a time.
 """
 
 from __future__ import annotations
@@ -14,20 +17,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir, write_table
 from .word_codes import LETTERS_AND_DIGITS, Words, chunks, runs, split_words
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 3
 SHIFT_BITS = 20
 LANE_WORDS = 480
-#: A benchmark is a fixed set of test items. Its patterns are held by every task.
-MOST_BENCHMARK_BYTES = 64 << 20
+#: Text of the benchmark items whose patterns a task holds at a time.
+BLOCK_BYTES = 4 << 20
 
 RESULT = ("doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
           "contaminated boolean")
+RESULT_COLUMNS = [field.split()[0] for field in RESULT.split(", ")]
+FOUND = pa.schema([
+    ("place", pa.int64()), ("n_words", pa.int64()),
+    ("ranges", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string()))])
 
 
 @dataclass(frozen=True)
@@ -106,9 +115,8 @@ def build_matchers(items: list[tuple[str, str]], window: int = WINDOW_WORDS) ->
     return matchers
 
 
-def scan(texts: pa.Array, matchers: list[Matcher]) -> Iterator[tuple[int, int, set[str]]]:
-    """Words, words inside occurrences, and items that occur, for each text."""
-    words = split_words(texts, LETTERS_AND_DIGITS)
+def occurring(words: Words, matchers: list[Matcher]) -> tuple[np.ndarray, dict[int, set[str]]]:
+    """Whether each word is inside an occurrence, and the items that occur in each text."""
     opened = np.zeros(len(words.codes) + 1, np.int64)
     items: dict[int, set[str]] = {}
     for matcher in matchers:
@@ -117,19 +125,74 @@ def scan(texts: pa.Array, matchers: list[Matcher]) -> Iterator[tuple[int, int, s
         np.add.at(opened, start + matcher.length, -1)
         for text, p in zip((np.searchsorted(words.first, start, "right") - 1).tolist(), pattern.tolist()):
             items.setdefault(text, set()).update(matcher.items[p])
-    hits = np.concatenate([[0], np.cumsum(np.cumsum(opened[:-1]) > 0)])
+    return np.cumsum(opened[:-1]) > 0, items
+
+
+def scan(texts: pa.Array, matchers: list[Matcher]) -> Iterator[tuple[int, int, set[str]]]:
+    """Words, words inside occurrences, and items that occur, for each text."""
+    words = split_words(texts, LETTERS_AND_DIGITS)
+    inside, items = occurring(words, matchers)
+    hits = np.concatenate([[0], np.cumsum(inside)])
     n_hit = hits[words.first[1:]] - hits[words.first[:-1]]
     for text, (n, hit) in enumerate(zip(np.diff(words.first).tolist(), n_hit.tolist())):
         yield n, hit, items.get(text, set())
 
 
-def benchmark_matchers(benchmark: DataFrame) -> list[Matcher]:
-    """Matchers for the table of items (``item_id``, ``text``); items without text are left out."""
-    items = benchmark.where("text IS NOT NULL").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
+def benchmark_blocks(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """Items (``item_id``, ``text``) with their ``block``, and the number of blocks; those without text are left out."""
+    items = benchmark.where("text IS NOT NULL").select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; tasks hold {MOST_BENCHMARK_BYTES} at most")
-    return build_matchers(sorted(map(tuple, items.collect())))
+    blocks = -(-size // BLOCK_BYTES) or 1
+    return items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), blocks
+
+
+def block_matchers(items: DataFrame, block: int) -> Broadcast[list[Matcher]]:
+    rows = items.where(F.col("block") == block).select("item_id", "text").collect()
+    return items.sparkSession.sparkContext.broadcast(build_matchers(sorted(map(tuple, rows))))
+
+
+def search_block(texts: DataFrame, matchers: Broadcast[list[Matcher]], every: bool) -> DataFrame:
+    """Ranges of words inside occurrences, and items, for each ``place`` with any, or for ``every`` one."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                words, rows = split_words(part["text"], LETTERS_AND_DIGITS), []
+                inside, items = occurring(words, matchers.value)
+                bounds = words.first.tolist()
+                for text, place in enumerate(part["place"].to_pylist()):
+                    if every or text in items:
+                        edges = np.flatnonzero(np.diff(inside[bounds[text]:bounds[text + 1]], prepend=False, append=False))
+                        ranges = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
+                        rows.append({"place": place, "n_words": bounds[text + 1] - bounds[text], "ranges": ranges,
+                                     "items": sorted(items.get(text, ()))})
+                yield pa.RecordBatch.from_pylist(rows, FOUND)
+
+    return texts.mapInArrow(search, "place bigint, n_words bigint, ranges array<struct<start: bigint, end: bigint>>, "
+                                    "items array<string>")
+
+
+def search_in_blocks(documents: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
+    """Each row as ``document``, with the columns of ``RESULT`` but the id, for a benchmark of many blocks."""
+    folder = run_dir(documents.sparkSession, "decontamination")
+    rows = write_table(documents.select(F.struct("*").alias("document")).withColumn(
+        "place", F.monotonically_increasing_id()), f"{folder}/rows")
+    texts, found = rows.select("place", F.col("document.text").alias("text")), None
+    for block in range(blocks):
+        matchers = block_matchers(items, block)
+        part = write_table(search_block(texts, matchers, block == 0), f"{folder}/found/{block}")
+        matchers.destroy()
+        found = part if found is None else found.unionByName(part)
+    united = found.groupBy("place").agg(
+        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    n_hit = F.expr("aggregate(ranges, struct(0L AS hit, 0L AS end), (all, r) -> struct("
+                   "all.hit + greatest(0L, r.end - greatest(r.start, all.end)) AS hit, greatest(all.end, r.end) AS end), "
+                   "all -> all.hit)")
+    return rows.join(united.withColumn("n_hit", n_hit), "place").select(
+        "document", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        F.expr("n_hit > 0 AND 20 * n_hit >= n_words").alias("contaminated"))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -139,7 +202,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     empty texts have no words and are clean; repeated rows are reported each; an empty benchmark
     leaves all documents clean. Ids of items count once however often the item is listed.
     """
-    matchers = documents.sparkSession.sparkContext.broadcast(benchmark_matchers(benchmark))
+    documents = documents.select(F.col("doc_id").cast("bigint"), "text")
+    items, blocks = benchmark_blocks(benchmark)
+    if blocks > 1:
+        return search_in_blocks(documents, items, blocks).select("document.doc_id", *RESULT_COLUMNS[1:])
+    matchers = block_matchers(items, 0)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,14 +218,17 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], *map(pa.array, zip(*rows))],
-                    ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
+                    RESULT_COLUMNS)
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(report, RESULT)
+    return documents.mapInArrow(report, RESULT)
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that are not contaminated, all columns."""
-    matchers = documents.sparkSession.sparkContext.broadcast(benchmark_matchers(benchmark))
+    items, blocks = benchmark_blocks(benchmark)
+    if blocks > 1:
+        return search_in_blocks(documents, items, blocks).where("NOT contaminated").select("document.*")
+    matchers = block_matchers(items, 0)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
