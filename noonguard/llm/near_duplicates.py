@@ -142,7 +142,7 @@ def relabelled(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_row_key(documents: DataFrame) -> DataFrame:
     """``documents`` and ``row_key``, which only rows with the same id and text share."""
-    return documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    return documents.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("bigint"), "text"))
 
 
 def leading_sets(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -248,7 +248,7 @@ def distinct_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent
         .groupBy("class", F.when(F.col("class").isNull(), F.col("row_key")).alias("alone"))
         .agg(F.min_by("row_key", order).alias("row_key")).select("row_key")
     )
-    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key"))
+    rows = with_row_key(documents.select("doc_id", "text", F.struct("*").alias("document"))).select("row_key", "document")
     return rows.join(keep, "row_key").dropDuplicates(["row_key"]).select("document.*")
 
 

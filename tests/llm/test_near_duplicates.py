@@ -86,6 +86,12 @@ def test_a_copy_with_a_fifth_appended_goes_from_the_corpus(spark):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
+def test_ids_of_type_int(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = spark.createDataFrame([(1, text), (2, text + " more"), (3, "other")], "doc_id int, text string")
+    assert sorted(row.doc_id for row in near_duplicates.distinct_documents(rows).collect()) == [1, 3]
+
+
 def test_occurrences_against_counting():
     draw = random.Random(5)
     for _ in range(300):
