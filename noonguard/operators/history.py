@@ -51,16 +51,16 @@ def recurring_issues(evaluated: DataFrame) -> DataFrame:
         some = lined.select("vessel_key", "start_gmt", "place", F.explode("rules").alias("rule_id")).where(
             F.col("rule_id").isin(SEA_RULES) == F.lit(of_sea)).join(ends, "vessel_key")
         flagged = some if flagged is None else flagged.unionByName(some)
-    rank = "row_number() OVER (PARTITION BY vessel_key, rule_id ORDER BY place)"
-    return (
-        flagged.withColumn("run", F.col("place") - F.expr(rank))
+    line = ["vessel_key", "rule_id"]
+    runs = (
+        positions(flagged, line, [F.asc("place")], "rank").withColumn("run", F.col("place") - F.col("rank"))
         .groupBy("vessel_key", "rule_id", "run")
         .agg(F.min("start_gmt").alias("first_start"), F.max("start_gmt").alias("last_start"),
              F.count("*").alias("report_count"), F.max(F.col("place") == F.col("last_place")).alias("is_open"))
         .where("report_count > 1")
-        .withColumn("run_no", F.expr("row_number() OVER (PARTITION BY vessel_key, rule_id ORDER BY run)"))
-        .select("vessel_key", "rule_id", "run_no", "first_start", "last_start", "report_count", "is_open")
     )
+    return positions(runs, line, [F.asc("run")], "run_no").select(
+        "vessel_key", "rule_id", "run_no", "first_start", "last_start", "report_count", "is_open")
 
 
 def correction_outcomes(versions: DataFrame, evaluated: DataFrame) -> DataFrame:

@@ -33,6 +33,20 @@ def test_runs_of_sea_rules_pass_over_port_calls(spark):
     assert found == {("A", "R05", 1, at(0), at(2), 2, False), ("A", "R02", 1, at(4), at(5), 2, True)}
 
 
+def test_flagged_reports_of_a_vessel_are_not_numbered_in_one_task(spark, monkeypatch):
+    numbered, positions = [], history.positions
+
+    def watched(rows, groups, order, name):
+        numbered.append((name, groups))
+        return positions(rows, groups, order, name)
+
+    monkeypatch.setattr(history, "positions", watched)
+    rows = [("A", day, True, ["R05"] if day % 5 else []) for day in range(40)]
+    found = sorted(history.recurring_issues(checked(spark, rows)).collect(), key=lambda row: row.run_no)
+    assert [(row.run_no, row.report_count) for row in found] == [(n, 4) for n in range(1, 9)]
+    assert ("rank", ["vessel_key", "rule_id"]) in numbered
+
+
 def test_corrections(spark):
     versions = spark.createDataFrame([(1, "f", at(0)), (2, "f", at(1)), (3, "g", at(0))],
                                      "file_id bigint, file_name string, landed_at timestamp_ntz")
