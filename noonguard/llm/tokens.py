@@ -54,12 +54,15 @@ def encoding(vocabulary: str) -> Encoder:
     return Encoder(fast, vocabulary)
 
 
-def token_ids(text: str, encoder: Encoder) -> np.ndarray:
-    """Ids of ``text``; a special token written out in it counts as that token.
+def token_ids(text: str, encoder: Encoder, special: bool = True) -> np.ndarray:
+    """Ids of ``text``; a special token written out in it counts as that token only if ``special``.
 
     The fast encoder's word pattern fails on about a million white-space characters in a row.
     """
     try:
-        return encoder.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        ids = encoder.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+        return ids.astype("<u4", copy=False)
     except ValueError:
-        return np.array(plain_encoder(encoder.vocabulary).encode(text, add_special_tokens=False).ids, "<u4")
+        plain = plain_encoder(encoder.vocabulary)
+        plain.encode_special_tokens = not special
+        return np.array(plain.encode(text, add_special_tokens=False).ids, "<u4")
