@@ -28,6 +28,8 @@ from .tokens import encoding, token_ids, vocabulary_text
 from .word_codes import chunks
 
 PIECES = "piece_bpe_32k.model"
+#: Text that is aligned at a time.
+ALIGN_BYTES = 1 << 18
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 DOCUMENTS = "array<struct<doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string>>"
@@ -136,7 +138,10 @@ def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> D
         both = tokenizers(*files.value)
         for batch in batches:
             for part in chunks(batch, "text"):
-                counts, sums, pairs = align(part["text"].to_pylist(), both)
+                aligned = [align(few["text"].to_pylist(), both) for few in chunks(part, "text", ALIGN_BYTES)]
+                counts = map(np.concatenate, zip(*(counts for counts, _, _ in aligned)))
+                sums = [digest for _, found, _ in aligned for digest in found]
+                pairs = np.concatenate([found for *_, found in aligned])
                 met, links, times = np.unique(pairs, return_inverse=True, return_counts=True)
                 rows = pa.StructArray.from_arrays(
                     [part["doc_id"], *map(pa.array, counts), pa.array(sums, pa.string())], ["doc_id", *COUNTS, "groups_sha256"])

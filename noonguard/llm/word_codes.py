@@ -92,10 +92,10 @@ def runs(codes: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
-def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``CHUNK_BYTES`` of text each; a longer text is one slice."""
+def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``size`` bytes of text each; a longer text is one slice."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes) // CHUNK_BYTES
+    group = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
