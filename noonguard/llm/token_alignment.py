@@ -33,7 +33,8 @@ ALIGN_BYTES = 1 << 18
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 DOCUMENTS = "array<struct<doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string>>"
-#: A part of the corpus: its documents, the pairs of ids in it and their links, and the pair of each link.
+#: A part of the corpus: its documents, the pairs of ids in it and their links, and the pair of each link,
+#: in two bytes where they can number all pairs and in four elsewhere.
 PARTS = f"documents {DOCUMENTS}, pairs array<bigint>, times array<bigint>, links binary"
 
 
@@ -147,7 +148,7 @@ def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> D
                     [part["doc_id"], *map(pa.array, counts), pa.array(sums, pa.string())], ["doc_id", *COUNTS, "groups_sha256"])
                 yield pa.RecordBatch.from_arrays(
                     [list_array(rows), list_array(pa.array(met)), list_array(pa.array(times)),
-                     pa.array([links.astype("<u4").tobytes()], pa.binary())], ["documents", "pairs", "times", "links"])
+                     pa.array([links.astype("<u2" if len(met) <= 1 << 16 else "<u4").tobytes()], pa.binary())], ["documents", "pairs", "times", "links"])
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     parts = write_table(texts.mapInArrow(count_links, PARTS).withColumn("part", F.monotonically_increasing_id()),
@@ -172,7 +173,8 @@ def sum_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             documents = batch["documents"][row].values
             upto = np.cumsum(documents.field("n_links").to_numpy())
-            links = np.frombuffer(batch["links"][row].as_buffer(), "<u4")
+            links = batch["links"][row].as_buffer()
+            links = np.frombuffer(links, f"<u{links.size // upto[-1]}" if upto[-1] else "<u2")
             sums = []
             for known in (batch["best"][row], batch["total"][row]):
                 values = known.values.cast(pa.int64()).to_numpy() if known.is_valid else np.zeros(0, np.int64)
