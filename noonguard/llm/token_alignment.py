@@ -32,10 +32,10 @@ PIECES = "piece_bpe_32k.model"
 ALIGN_BYTES = 1 << 18
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-DOCUMENTS = "array<struct<doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string>>"
-#: A part of the corpus: its documents, the pairs of ids in it and their links, and the pair of each link,
-#: in two bytes where they can number all pairs and in four elsewhere.
-PARTS = f"documents {DOCUMENTS}, pairs array<bigint>, times array<bigint>, links binary"
+#: A part of the corpus: its documents, the pairs of ids in it with their number of links, and for each
+#: document the places of its links' pairs among them.
+PARTS = ("documents array<struct<doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, "
+         "groups_sha256: string>>, pairs array<bigint>, times array<bigint>, links array<array<int>>")
 
 
 class Tokenizers:
@@ -140,15 +140,17 @@ def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> D
         for batch in batches:
             for part in chunks(batch, "text"):
                 aligned = [align(few["text"].to_pylist(), both) for few in chunks(part, "text", ALIGN_BYTES)]
-                counts = map(np.concatenate, zip(*(counts for counts, _, _ in aligned)))
+                counts = [np.concatenate(found) for found in zip(*(counts for counts, _, _ in aligned))]
                 sums = [digest for _, found, _ in aligned for digest in found]
                 pairs = np.concatenate([found for *_, found in aligned])
                 met, links, times = np.unique(pairs, return_inverse=True, return_counts=True)
+                bounds = pa.array(np.append(0, np.cumsum(counts[-1])), pa.int32())
+                links = pa.ListArray.from_arrays(bounds, pa.array(links, pa.int32()))
                 rows = pa.StructArray.from_arrays(
                     [part["doc_id"], *map(pa.array, counts), pa.array(sums, pa.string())], ["doc_id", *COUNTS, "groups_sha256"])
                 yield pa.RecordBatch.from_arrays(
-                    [list_array(rows), list_array(pa.array(met)), list_array(pa.array(times)),
-                     pa.array([links.astype("<u2" if len(met) <= 1 << 16 else "<u4").tobytes()], pa.binary())], ["documents", "pairs", "times", "links"])
+                    [list_array(column) for column in (rows, pa.array(met), pa.array(times), links)],
+                    ["documents", "pairs", "times", "links"])
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     parts = write_table(texts.mapInArrow(count_links, PARTS).withColumn("part", F.monotonically_increasing_id()),
@@ -161,29 +163,17 @@ def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     judged = totals.withColumn("b", id_b).join(most, "b").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
     known = met.join(judged, "pair").groupBy("part").agg(
         F.array_sort(F.collect_list(F.struct("place", "total", "best"))).alias("known"))
-    return parts.select("part", "documents", "links").join(known, "part", "left").select(
-        "documents", "links", "known.total", "known.best").mapInArrow(
-        sum_links, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
-                   "n_best bigint, count_sum bigint, groups_sha256 string")
-
-
-def sum_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``n_best`` and ``count_sum`` for the documents of each part, from the counts of its pairs."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            documents = batch["documents"][row].values
-            upto = np.cumsum(documents.field("n_links").to_numpy())
-            links = batch["links"][row].as_buffer()
-            links = np.frombuffer(links, f"<u{links.size // upto[-1]}" if upto[-1] else "<u2")
-            sums = []
-            for known in (batch["best"][row], batch["total"][row]):
-                values = known.values.cast(pa.int64()).to_numpy() if known.is_valid else np.zeros(0, np.int64)
-                before = np.concatenate([[0], np.cumsum(values[links])])
-                sums.append(pa.array(before[upto] - before[upto - documents.field("n_links").to_numpy()]))
-            columns = [documents.field(name) for name in ("doc_id", *COUNTS)]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, *sums, documents.field("groups_sha256")],
-                ["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256"])
+    sums = (
+        parts.select("part", "links").join(known, "part")
+        .select("part", "known", F.posexplode("links").alias("place", "links"))
+        .select("part", "place", "known", F.explode("links").alias("link"))
+        .groupBy("part", "place").agg(F.sum(F.get("known", "link")["best"].cast("bigint")).alias("n_best"),
+                                      F.sum(F.get("known", "link")["total"]).alias("count_sum"))
+    )
+    rows = parts.select("part", F.posexplode("documents").alias("place", "document"))
+    return rows.join(sums, ["part", "place"], "left").select(
+        "document.doc_id", *[F.col("document")[name].alias(name) for name in COUNTS],
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")], "document.groups_sha256")
 
 
 def aligned_documents(spark: SparkSession, path: str) -> DataFrame:
