@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from .text import strip_ws
 
-ORDINARY_NUMBER = r"^-?[0-9]{1,15}(\.[0-9]{1,30})?$"
 HOURS_MINUTES = r"^-?[0-9]+:[0-9]+$"
 HOURS_MINUTES_SECONDS = r"^-?[0-9]+:[0-9]+:[0-9]+$"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -30,22 +29,31 @@ def without_marks(t: Column) -> Column:
     return strip_ws(F.replace(F.replace(t, F.lit("%"), F.lit("")), F.lit(","), F.lit("")))
 
 
+def is_ordinary(raw: Column) -> Column:
+    """Whether a cell starts and ends like a plain number, so that a cast reads it as the rules do.
+
+    A cast alone would also take ``nan``, ``1d``, hexadecimal digits and control characters around.
+    """
+    end = F.right(raw, F.lit(1))
+    return (raw >= "+") & (raw < ":") & (end >= "0") & (end < ":") & ~F.lower(raw).contains("x")
+
+
 def with_parsed_numbers(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add each ``out`` column of ``columns`` (out -> raw text column) as a parsed double.
 
-    All cells of a row are parsed as one array with a single lambda, so the generated code
-    stays the same size however many columns are parsed. Most cells are plain numbers and are
-    cast at once; only the others go through all forms.
+    Each column is cast at once where its cell is an ordinary number. The other cells of a row go
+    through all forms as one array with a single lambda, so the generated code stays small however
+    many columns are parsed; rows without such cells skip it.
     """
-    def parsed(raw: Column) -> Column:
-        return F.when(raw.isNull(), F.lit(None).cast("double")).when(
-            raw.rlike(ORDINARY_NUMBER), raw.try_cast("double")).otherwise(parse_number(raw))
-
-    cells = F.array(*[F.col(raw) for raw in columns.values()])
-    values = df.withColumn("_parsed_numbers", F.transform(cells, parsed))
+    cast = {out: F.when(is_ordinary(F.col(raw)), F.col(raw).try_cast("double")) for out, raw in columns.items()}
+    quick = df.withColumns({f"_cast_{out}": value for out, value in cast.items()})
+    others = [F.when(F.col(f"_cast_{out}").isNull(), F.col(raw)) for out, raw in columns.items()]
+    lenient = F.transform(F.array(*others), lambda raw: F.when(raw.isNotNull(), parse_number(raw)))
+    values = quick.withColumn("_lenient", F.when(F.coalesce(*others).isNotNull(), lenient))
+    finite = {out: F.when(F.abs(f"_cast_{out}") < float("inf"), F.col(f"_cast_{out}")) for out in columns}
     return values.withColumns(
-        {out: F.get(F.col("_parsed_numbers"), i) for i, out in enumerate(columns)}
-    ).drop("_parsed_numbers")
+        {out: F.coalesce(value, F.get("_lenient", F.lit(i))) for i, (out, value) in enumerate(finite.items())}
+    ).drop("_lenient", *[f"_cast_{out}" for out in columns])
 
 
 def _assemble(t: Column, b: Column, p: Column) -> Column:

@@ -5,7 +5,7 @@ numbered per file as a spreadsheet shows them. Measures are parsed, timestamps r
 scope and lookup keys derived. The big table moves across the network once: it is
 hash-partitioned by (file_id, row bucket), where a bucket holds at most ``BUCKET_ROWS``
 consecutive sheet rows, so neither deduplication nor numbering ever puts a whole large file in
-one task. Per-bucket counts are tiny and give each bucket its numbering offset.
+one task. Only files with more than one bucket need offsets, and only their rows are counted for them.
 """
 
 from __future__ import annotations
@@ -36,6 +36,28 @@ def any_field_present(fields=FIELDS) -> Column:
     return reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in fields])
 
 
+def bucket() -> Column:
+    return F.expr(f"source_row DIV {BUCKET_ROWS}").alias("_bucket")
+
+
+def bucket_offsets(rows: DataFrame) -> DataFrame | None:
+    """Kept rows before each bucket of the files with more than one; none if there is no such file.
+
+    Most sheets end before the first bucket does. The scan for longer ones reads the two columns that
+    its filter lets through.
+    """
+    long = rows.where(F.col("source_row") >= BUCKET_ROWS)
+    if long.isEmpty():
+        return None
+    kept = rows.filter(any_field_present()).join(long.select("file_id").distinct(), "file_id", "left_semi")
+    sizes = (
+        kept.select("file_id", bucket(), "source_row").distinct()
+        .groupBy("file_id", "_bucket").agg(F.count("*").alias("_n"))
+    )
+    earlier = Window.partitionBy("file_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("file_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+
+
 def number_rows(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Deduplicate, drop all-empty rows and number each file's rows from 2 upwards.
 
@@ -43,34 +65,28 @@ def number_rows(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     numbers are dense. When ``files`` (file_id, ...) is given, only those files are kept and
     its other columns are attached.
     """
-    kept = rows.filter(any_field_present())
     if files is not None and fits(files, MAX_BROADCAST_FILES):
-        kept = kept.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
-    kept = kept.withColumn("_bucket", F.floor(F.col("source_row") / BUCKET_ROWS)).repartition(
-        "file_id", "_bucket"
-    )
+        files = F.broadcast(files)
+        rows = rows.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
+    placed = rows.filter(any_field_present() & F.col("file_id").isNotNull() & F.col("source_row").isNotNull())
+    # Parsing follows in the same tasks and takes far longer than reading, so partitions are not merged by their size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = placed.select("*", bucket()).repartition(tasks, "file_id", "_bucket")
     in_bucket = Window.partitionBy("file_id", "_bucket").orderBy("source_row")
     same_row = Window.partitionBy("file_id", "_bucket", "source_row").orderBy("source_row")
     ranked = (
         kept.withColumn("_rank", F.dense_rank().over(in_bucket))
         .withColumn("_copy", F.row_number().over(same_row))
         .filter(F.col("_copy") == 1)
-        .drop("_copy")
-    )
-    sizes = ranked.groupBy("file_id", "_bucket").agg(F.max("_rank").alias("_n"))
-    earlier = Window.partitionBy("file_id").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop(
-        "_n"
     )
+    offsets = bucket_offsets(rows)
+    ranked = ranked.withColumn("_offset", F.lit(0)) if offsets is None else ranked.join(
+        offsets, ["file_id", "_bucket"], "left")
     if files is not None:
-        offsets = offsets.join(files, "file_id")
-    return (
-        ranked.join(offsets, ["file_id", "_bucket"])
-        .withColumn("excel_row", (F.col("_offset") + F.col("_rank") + 1).cast("bigint"))
-        .drop("_bucket", "_rank", "_offset")
-    )
+        ranked = ranked.join(files, "file_id")
+    return ranked.withColumn(
+        "excel_row", (F.coalesce("_offset", F.lit(0)) + F.col("_rank") + 1).cast("bigint")
+    ).drop("_bucket", "_rank", "_copy", "_offset")
 
 
 def canonical_reports(archive, files: DataFrame | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def recurring_issues(evaluated: DataFrame) -> DataFrame:
         .where("report_count > 1")
     )
     return positions(runs, line, [F.asc("run")], "run_no").select(
-        "vessel_key", "rule_id", "run_no", "first_start", "last_start", "report_count", "is_open")
+        "vessel_key", "rule_id", F.col("run_no").cast("int").alias("run_no"), "first_start", "last_start", "report_count", "is_open")
 
 
 def correction_outcomes(versions: DataFrame, evaluated: DataFrame) -> DataFrame:
