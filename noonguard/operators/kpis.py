@@ -61,19 +61,43 @@ def _rate(num: str, den: str) -> Column:
     return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
 
 
-def daily_kpis(scores: DataFrame) -> DataFrame:
-    """Per non-null report date: reports, reports with and without findings, findings, and
-    the two rates (both over reports). Newest day first."""
+#: What can be added up over reports, files or runs.
+SUMS = ("report_rows", "rows_with_errors", "rows_ok", "total_errors", "high_severity_errors")
+
+
+def file_sums(scores: DataFrame) -> DataFrame:
+    """``SUMS`` per file, report date, fleet label and vessel.
+
+    From these small rows ``added_up`` gives the daily and vessel figures of any choice of files.
+    """
+    return scores.groupBy(
+        "file_id", "report_date", fleet_label(F.col("fleet")).alias("fleet"), strip_ws(F.col("ship_name")).alias("vessel")
+    ).agg(*_counts(), _high())
+
+
+def added_up(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMS])
+
+
+def _high() -> Column:
+    return F.coalesce(F.sum("high"), F.lit(0)).cast("bigint").alias("high_severity_errors")
+
+
+def daily_rates(days: DataFrame) -> DataFrame:
+    """Daily counts with the two rates, both over reports. Newest day first."""
     return (
-        scores.filter(F.col("report_date").isNotNull())
-        .groupBy("report_date")
-        .agg(*_counts())
+        days.select("report_date", *SUMS[:4])
         .withColumn("error_row_rate", _rate("rows_with_errors", "report_rows"))
         .withColumn("avg_errors_per_report", _rate("total_errors", "report_rows"))
         .orderBy(F.desc("report_date"))
     )
 
 
+def daily_kpis(scores: DataFrame) -> DataFrame:
+    """Per non-null report date: reports, reports with and without findings, findings, and the rates."""
+    return daily_rates(scores.filter(F.col("report_date").isNotNull()).groupBy("report_date").agg(*_counts()))
+
+
 def vessel_daily_kpis(scores: DataFrame) -> DataFrame:
     """Per vessel (stripped ship name, null a group) and non-null report date."""
     return (
@@ -84,22 +108,21 @@ def vessel_daily_kpis(scores: DataFrame) -> DataFrame:
     )
 
 
+def vessel_rates(vessels: DataFrame) -> DataFrame:
+    """Vessel counts with the error-row rate; High findings, findings and rate first."""
+    return vessels.withColumn("error_row_rate", _rate("rows_with_errors", "report_rows")).orderBy(
+        F.desc("high_severity_errors"), F.desc("total_errors"), F.desc("error_row_rate"),
+        F.asc_nulls_last("fleet"), F.asc_nulls_last("vessel"))
+
+
 def vessel_summary(scores: DataFrame) -> DataFrame:
     """Per fleet label and vessel: report counts, findings, High findings, error-row rate.
 
     The fleet is the display label of the raw value (spellings of one fleet merge; blank is
-    ``''``); the vessel is the stripped ship name, null kept as its own group. Sorted by High
-    findings, findings and rate, all descending.
+    ``''``); the vessel is the stripped ship name, null kept as its own group.
     """
-    return (
-        scores.groupBy(
-            fleet_label(F.col("fleet")).alias("fleet"), strip_ws(F.col("ship_name")).alias("vessel")
-        )
-        .agg(*_counts(), F.coalesce(F.sum("high"), F.lit(0)).cast("bigint").alias("high_severity_errors"))
-        .withColumn("error_row_rate", _rate("rows_with_errors", "report_rows"))
-        .orderBy(F.desc("high_severity_errors"), F.desc("total_errors"), F.desc("error_row_rate"),
-                 F.asc_nulls_last("fleet"), F.asc_nulls_last("vessel"))
-    )
+    return vessel_rates(scores.groupBy(
+        fleet_label(F.col("fleet")).alias("fleet"), strip_ws(F.col("ship_name")).alias("vessel")).agg(*_counts(), _high()))
 
 
 def fleet_summary(vessels: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ adaptive execution splits a file that holds a large share of rows.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from ..catalog import MEASURE_FIELDS, RULES, Rule
 from ..config import RunSettings
 from ..functions.display import shortest_decimal
 from ..sources.tables import Archive
-from ..session import run_dir, write_table
+from ..session import read_if_written, run_dir, write_table
 from .cleaning import SEA_NOTE, clean_reports, report_cells, typed_reports
 from .columns import bound_headers, resolve_columns, skipped_rules
 from .files import current_readable_files
@@ -100,11 +102,36 @@ def validate(
         files = current_readable_files(archive.report_files)
     files = write_table(files, f"{base}/files")
     reports = write_table(clean_reports(archive, files), f"{base}/reports")
+    return of_reports(archive, settings, files, reports, lambda checked: write_table(checked, f"{base}/evaluated"))
+
+
+def of_reports(archive: Archive, settings: RunSettings, files: DataFrame, reports: DataFrame,
+               evaluate: Callable[[DataFrame], DataFrame]) -> Validation:
+    """The validation of clean ``reports``; ``evaluate`` stores their checked form, or reads it instead."""
     mapping = resolve_columns(files, archive.sheet_headers, archive.field_aliases)
     baseline = consumption_baseline(reports, files, settings)
     checked = checked_reports(reports, mapping, baseline, archive.vessel_capacities, settings)
-    evaluated = write_table(checked, f"{base}/evaluated")
-    return Validation(settings, files, reports, mapping, baseline, evaluated)
+    return Validation(settings, files, reports, mapping, baseline, evaluate(checked))
+
+
+def stored_validation(archive: Archive, settings: RunSettings, store: str) -> Validation:
+    """The validation kept in the folder ``store``, which is of this archive and these settings.
+
+    The first call validates and lists its tables last, so a run that stops early leaves nothing that
+    counts. Later calls read the tables and validate nothing.
+    """
+    spark = archive.report_files.sparkSession
+    done = f"{store}/done"
+    finished = read_if_written(spark, "tables string", done)
+    if finished is None or not (tables := finished.agg(F.max("tables")).first()[0]):
+        tables = f"{store}/{uuid.uuid4().hex}"
+        validation = validate(archive, settings, workspace=tables)
+        spark.createDataFrame([(tables,)], "tables string").write.mode("append").parquet(done)
+        return validation
+
+    files, reports = (spark.read.parquet(f"{tables}/{name}") for name in ("files", "reports"))
+    return of_reports(archive, settings, files, reports,
+                      lambda checked: spark.read.schema(checked.schema).parquet(f"{tables}/evaluated"))
 
 
 def checked_reports(reports: DataFrame, mapping: DataFrame, baseline: DataFrame, capacities: DataFrame,

@@ -23,13 +23,14 @@ from ..operators.files import current_readable_files, readable_files
 from ..operators.files import quarantine_files as quarantine_of
 from ..operators.files import source_fingerprints as fingerprints_of
 from ..operators.validation import (
-    Validation, checked_reports, checked_rows_of, findings_of, findings_of_rule, generator_load_of, validate,
+    Validation, checked_reports, checked_rows_of, findings_of, findings_of_rule, generator_load_of, stored_validation,
+    validate,
 )
 from ..operators.validation import consumption_baseline as baseline_of
 from ..operators.vessels import vessel_capacity_lookup as capacity_lookup_of
-from ..session import run_dir, write_table
+from ..session import result_dir, run_dir, write_table
 from ..sources.sinks import write_bundle, write_csv_with_bom, write_text_per_group
-from ..sources.tables import Archive, load_archive
+from ..sources.tables import Archive, load_archive, state_of
 
 REVIEW_DATE = dt.date(2025, 12, 30)
 
@@ -44,8 +45,14 @@ def settings_for(archive: Archive, profile: str = "default", as_of: dt.date = RE
 
 def run_validation(spark: SparkSession, path: str, profile: str = "default",
                    as_of: dt.date = REVIEW_DATE) -> Validation:
+    """The validation of the archive as it is now, shared by all queries that ask for it.
+
+    It is kept under the state of the archive's files, the thresholds and the review date, so it is
+    made again when any of them changes.
+    """
     archive = load_archive(spark, path)
-    return validate(archive, settings_for(archive, profile, as_of))
+    settings = settings_for(archive, profile, as_of)
+    return stored_validation(archive, settings, result_dir(spark, path, state_of(spark, path), settings.signature()))
 
 
 def _scores(v: Validation, rule_ids: list[str] | None = None) -> DataFrame:

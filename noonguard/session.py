@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,40 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+#: Folders of this process's runs.
+_run_dirs: list[str] = []
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of a job, under the shared folder."""
-    return f"{shared_dir(spark)}/noonguard/{job}/{uuid.uuid4().hex}"
+    _run_dirs.append(f"{shared_dir(spark)}/noonguard/{job}/{uuid.uuid4().hex}")
+    return _run_dirs[-1]
+
+
+def remove_run_dirs(spark: SparkSession) -> None:
+    """Delete the folders that ``run_dir`` gave in this process.
+
+    To be called when the results of these runs have been read or saved elsewhere: tables returned
+    by jobs are read from these folders.
+    """
+    while _run_dirs:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_run_dirs.pop())
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def result_dir(spark: SparkSession, *keys: str) -> str:
+    """The folder for results that depend on ``keys`` alone, under the shared folder; it outlives runs."""
+    return f"{shared_dir(spark)}/noonguard/results/{hashlib.sha256(repr(keys).encode()).hexdigest()}"
+
+
+def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, empty if it was written without rows; none if it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

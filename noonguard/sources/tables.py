@@ -8,9 +8,10 @@ fixed reference tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..catalog import FIELDS
 
@@ -35,6 +36,9 @@ SCHEMAS: dict[str, str] = {
     "threshold_profiles": THRESHOLD_PROFILES_SCHEMA,
 }
 
+#: Up to this many file ids are listed in a filter.
+MAX_LISTED_FILES = 1_000
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -49,10 +53,20 @@ class Archive:
 
     def restrict_files(self, files: DataFrame) -> Archive:
         """The same archive seen through a subset of ``report_files`` (e.g. an earlier cut-off)."""
-        return Archive(
-            files, self.sheet_headers, self.noon_reports,
-            self.vessel_capacities, self.field_aliases, self.threshold_profiles,
-        )
+        return replace(self, report_files=files)
+
+    def rows_of(self, files: DataFrame) -> Archive:
+        """The same archive with the headers and rows of ``files`` (``file_id``), as far as a scan can tell.
+
+        The ids of few files, or else the smallest and largest, become a filter that is pushed into the
+        scans, so what is read follows the files. Rows of other files may remain where there are many.
+        """
+        ids = sorted(row.file_id for row in files.select("file_id").limit(MAX_LISTED_FILES + 1).collect())
+        if len(ids) > MAX_LISTED_FILES:
+            wanted = F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+        else:
+            wanted = F.col("file_id").isin(ids)
+        return replace(self, sheet_headers=self.sheet_headers.where(wanted), noon_reports=self.noon_reports.where(wanted))
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -60,6 +74,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{path}/{name}.parquet")
 
 
+def state_of(spark: SparkSession, path: str) -> str:
+    """A digest of names, sizes and times of the files that hold the tables under ``path``; nothing is read."""
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [f"{path}/{name}.parquet" for name in SCHEMAS]).select("path", "length", "modificationTime")
+    return str(tuple(stored.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()))
+
+
 def load_archive(spark: SparkSession, path: str) -> Archive:
     """Open the six archive tables stored under ``path``."""
     return Archive(**{name: read_table(spark, path, name) for name in SCHEMAS})
