@@ -142,8 +142,9 @@ def place_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def article_slots(pages: DataFrame) -> DataFrame:
     """``site``, ``stream_key`` and ``kept``: the texts of a stream that belong to the article.
 
-    A text is part of the site's frame if most of its pages have it, or all of them for a text in an
-    article element, and it is the same on all of these, unless the pages are copies throughout.
+    A text outside of article elements is part of the site's frame if most of its pages have it and it
+    is the same on all of these, unless the pages are copies throughout. What an article element holds
+    is never part of the frame, so headings that all articles share stay.
     """
     folder = run_dir(pages.sparkSession, "page_slots")
     read = pages.select("site", "html").mapInArrow(read_pages, "site string, stream string, texts array<bigint>")
@@ -167,7 +168,7 @@ def article_slots(pages: DataFrame) -> DataFrame:
     )
     fixed = slots.join(sites, "site").select(
         "site", "slot", F.expr(
-            "same AND NOT copies AND pages > 2 AND IF(hinted, pages >= all_pages, 2 * pages > all_pages)").alias("fixed"))
+            "same AND NOT copies AND pages > 2 AND NOT hinted AND 2 * pages > all_pages").alias("fixed"))
     return (
         placed.join(fixed, ["site", "slot"]).where("NOT beside AND NOT fixed")
         .groupBy("site", F.xxhash64("stream").alias("stream_key")).agg(F.collect_list("text").alias("kept"))

@@ -52,6 +52,13 @@ def test_a_body_outside_of_article_elements(spark):
     assert [text for _, text, _ in found] == [f"story {n}\n\nteaser {n}" for n in range(6)]
 
 
+def test_headings_that_all_articles_of_a_site_share(spark):
+    page = ("<div><p>Cook with us</p></div><article><h2>Ingredients</h2><p>flour {n}</p><h2>Method</h2><p>bake {n}</p></article>"
+            "<div><p>See you soon</p></div>").format
+    found = texts(spark, [(n, "https://food.example/a", page(n=n)) for n in range(6)])
+    assert [text for _, text, _ in found] == [f"Ingredients\n\nflour {n}\n\nMethod\n\nbake {n}" for n in range(6)]
+
+
 def test_no_pages(spark):
     assert texts(spark, []) == []
 
