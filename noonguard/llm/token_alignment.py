@@ -28,7 +28,8 @@ from .tokens import encoding, token_ids, vocabulary_text
 from .word_codes import chunks
 
 PIECES = "piece_bpe_32k.model"
-#: Text that is aligned at a time.
+#: Text of a part of the corpus, and text that is aligned at a time.
+PART_BYTES = 1 << 19
 ALIGN_BYTES = 1 << 18
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -138,7 +139,7 @@ def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizers(*files.value)
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", PART_BYTES):
                 aligned = [align(few["text"].to_pylist(), both) for few in chunks(part, "text", ALIGN_BYTES)]
                 counts = [np.concatenate(found) for found in zip(*(counts for counts, _, _ in aligned))]
                 sums = [digest for _, found, _ in aligned for digest in found]
