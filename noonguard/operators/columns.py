@@ -8,11 +8,11 @@ per file and field), never one plan branch per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..catalog import FIELDS, RULES
-from ..functions.text import normalize_header
+from ..functions.text import WS, normalize_header, strip_ws
 from ..session import broadcast_if_fits
 
 # The alias table is a small fixed reference table; it is broadcast only below this size.
@@ -122,3 +122,41 @@ def skipped_rules(mapping: DataFrame, files: DataFrame) -> DataFrame:
             "; ",
         ).alias("expected_aliases"),
     )
+
+
+def folded(text: Column) -> Column:
+    """Text in lower case with every run of white space made one space."""
+    return strip_ws(F.regexp_replace(F.lower(text), f"{WS}+", " "))
+
+
+def unknown_headers(files: DataFrame, headers: DataFrame, aliases: DataFrame, reports: DataFrame) -> DataFrame:
+    """Headers that no alias recognises, with the field that each most likely means.
+
+    That is the field of the alias with the fewest characters to change, up to a third of the header's.
+    ``reports`` (``file_id``) has one row for each report; those of files in which nothing else binds to
+    the field are counted as affected.
+    """
+    known = aliases.select(normalize_header(F.col("alias")).alias("norm"))
+    unknown = (
+        headers.join(files.select("file_id"), "file_id", "left_semi")
+        .withColumn("norm", normalize_header(F.col("header"))).join(known, "norm", "left_anti")
+        .select("file_id", folded(F.col("header")).alias("header")).where("header <> ''").distinct()
+    )
+    listed = aliases.select(F.collect_list(F.struct(folded(F.col("alias")).alias("alias"), "alias_rank", "column_key")))
+    texts = unknown.groupBy("header").agg(F.count("*").alias("file_count")).withColumn("aliases", listed.scalar())
+    nearest = F.array_min(F.transform("aliases", lambda a: F.struct(
+        F.levenshtein("header", a["alias"]).alias("distance"), a["alias_rank"].alias("rank"), a["column_key"].alias("key"))))
+    near = F.col("nearest.distance") * 3 <= F.length("header")
+    suggested = texts.withColumn("nearest", nearest).select(
+        "header", "file_count", F.when(near, F.col("nearest.key")).alias("suggested_key"),
+        F.when(near, F.col("nearest.distance")).alias("distance"))
+    unbound = resolve_columns(files, headers, aliases).where("matched_column = ''").select(
+        "file_id", F.col("column_key").alias("suggested_key"))
+    sizes = reports.groupBy("file_id").agg(F.count("*").alias("n"))
+    lost = (
+        unknown.join(suggested.select("header", "suggested_key"), "header").join(unbound, ["file_id", "suggested_key"])
+        .join(sizes, "file_id", "left").groupBy("header")
+        .agg(F.count("*").alias("files_without_field"), F.sum("n").alias("reports_affected"))
+    )
+    return suggested.join(lost, "header", "left").fillna(0, ["files_without_field", "reports_affected"]).select(
+        "header", "file_count", "suggested_key", "distance", "files_without_field", "reports_affected")

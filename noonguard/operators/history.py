@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..catalog import RULES
 from ..functions.text import strip_ws
 from .positions import positions
+from .running import running_totals
 
 SEA_RULES = [rule.rule_id for rule in RULES if rule.sea_only]
 
@@ -104,3 +105,26 @@ def threshold_impact(findings: DataFrame, profiles: list[str]) -> DataFrame:
     grid = findings.sparkSession.createDataFrame(
         [(profile, rule.rule_id) for profile in profiles for rule in RULES], "profile string, rule_id string")
     return grid.join(counts, ["profile", "rule_id"], "left").fillna(0)
+
+
+def overlapping_reports(reports: DataFrame) -> DataFrame:
+    """Reports that share time with another report of their vessel, with the number of such reports.
+
+    A report overlaps all that start before its end, but for those that end by its start. Both are running
+    totals over the vessel's points in time, so no pairs are formed, however many reports overlap.
+    """
+    timed = reports.where("vessel_key <> '' AND end_gmt > start_gmt").select(
+        "file_id", "source_row", "vessel_key", "start_gmt", "end_gmt")
+    period = ["vessel_key", "start_gmt", "end_gmt"]
+    periods = timed.groupBy(*period).agg(F.count("*").alias("n"))
+    sides = F.explode(F.array(F.struct(F.col("start_gmt").alias("time"), F.col("n").alias("starts"), F.lit(0).alias("ends")),
+                              F.struct(F.col("end_gmt").alias("time"), F.lit(0).alias("starts"), F.col("n").alias("ends"))))
+    points = periods.select("vessel_key", sides.alias("side")).groupBy("vessel_key", "side.time").agg(
+        F.sum("side.starts").alias("starts"), F.sum("side.ends").alias("ends"))
+    totals = running_totals(points, ["vessel_key"], "time", ["starts", "ends"])
+    ended = totals.select("vessel_key", F.col("time").alias("start_gmt"), F.col("ends_upto").alias("ended"))
+    begun = totals.select("vessel_key", F.col("time").alias("end_gmt"), (F.col("starts_upto") - F.col("starts")).alias("begun"))
+    shared = periods.join(ended, ["vessel_key", "start_gmt"]).join(begun, ["vessel_key", "end_gmt"]).select(
+        *period, (F.col("begun") - F.col("ended") - 1).alias("overlap_count"), (F.col("n") - 1).alias("same_period_count"))
+    return timed.join(shared.where("overlap_count > 0"), period).select(
+        "file_id", "source_row", *period, "overlap_count", "same_period_count")

@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import RULES_BY_ID, rule_catalog
+from ..catalog import MEASURE_FIELDS, RULES_BY_ID, rule_catalog
 from ..config import RunSettings, profile_thresholds
-from ..operators import cleaning, history, kpis, messages, ranking, scope
+from ..operators import cleaning, coverage, history, kpis, messages, ranking, scope, values
 from ..operators.columns import resolve_columns as resolve_columns_of
 from ..operators.columns import skipped_rules as skipped_of
+from ..operators.columns import unknown_headers as unknown_of
 from ..operators.files import current_readable_files, readable_files
 from ..operators.files import quarantine_files as quarantine_of
 from ..operators.files import source_fingerprints as fingerprints_of
@@ -27,6 +28,7 @@ from ..operators.validation import (
     validate,
 )
 from ..operators.validation import consumption_baseline as baseline_of
+from ..operators.vessels import attach_capacities
 from ..operators.vessels import vessel_capacity_lookup as capacity_lookup_of
 from ..session import result_dir, run_dir, write_table
 from ..sources.sinks import write_bundle, write_csv_with_bom, write_text_per_group
@@ -360,6 +362,43 @@ def threshold_impact(spark: SparkSession, path: str) -> DataFrame:
     return history.threshold_impact(spark.read.parquet(base), [name for name in names if name != "default"])
 
 
+# --- review of the checks and the reports' own values --------------------------------------------
+
+def rule_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Reports of each vessel that a rule passed only because values are missing."""
+    v = run_validation(spark, path)
+    context = attach_capacities(v.reports.join(v.baseline, "file_id", "left"), load_archive(spark, path).vessel_capacities)
+    return coverage.rule_coverage(context, v.evaluated, v.settings)
+
+
+def suggest_thresholds(spark: SparkSession, path: str) -> DataFrame:
+    """Limits that would flag at most one in a hundred of the archive's own values."""
+    archive = load_archive(spark, path)
+    fields = tuple(dict.fromkeys(limit.measure for limit in values.LIMITS))
+    cells = cleaning.report_cells(archive, (*fields, "state_name", "report_type"))
+    return values.suggest_thresholds(cleaning.typed_reports(cells, fields), settings_for(archive).thresholds)
+
+
+def unusual_values(spark: SparkSession, path: str) -> DataFrame:
+    """Values far from what the same vessel usually reports."""
+    cells = cleaning.report_cells(load_archive(spark, path), (*MEASURE_FIELDS, "ship_name", "state_name", "report_type"))
+    reports = write_table(cleaning.typed_reports(cells), f"{run_dir(spark, 'unusual_values')}/reports")
+    return values.unusual_values(reports)
+
+
+def overlapping_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Reports of one vessel that cover the same time."""
+    cells = cleaning.report_cells(load_archive(spark, path), ("ship_name", "start_gmt", "end_gmt"))
+    return history.overlapping_reports(cleaning.typed_reports(cells, ()))
+
+
+def unknown_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Sheet headers that no alias recognises, and what is lost by it."""
+    archive = load_archive(spark, path)
+    files = current_readable_files(archive.report_files)
+    return unknown_of(files, archive.sheet_headers, archive.field_aliases, cleaning.report_cells(archive, ()))
+
+
 # --- rankings --------------------------------------------------------------------------------
 
 def top_issue_types(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
