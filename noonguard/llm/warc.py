@@ -1,13 +1,14 @@
 """Writes web pages as WARC archives and reads archives back, damaged ones included.
 
 Each record is a gzip member of its own. A reader that meets a member or record that fails its
-checks looks for the next valid member or version line, goes on from there, and reports the bytes
-in between as a gap.
+checks keeps the whole records before the damage, looks for the next valid member or version line,
+goes on from there, and reports the bytes in between as a gap.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -17,11 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_dir
+from ..session import run_dir, write_table
+
+LOG = logging.getLogger(__name__)
 
 #: A payload of fewer bytes is stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
+#: An archive ends at either; one is read as a whole, so it has to fit into a task's memory.
 RECORDS_PER_FILE = 4_096
+FILE_BYTES = 1 << 28
 
 VERSION = b"WARC/1.1"
 MEMBER_START, RECORD_START = b"\x1f\x8b\x08", b"WARC/1."
@@ -96,54 +101,60 @@ def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     return fields, block, end + 4
 
 
-def unpack_member(data: bytes, start: int) -> tuple[bytes, int]:
-    """Contents and end of the gzip member at ``start``; ValueError if it is damaged."""
+def unpack_member(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """Contents and end of the gzip member at ``start``; of a damaged one what lies before the damage, and the error."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
     while not unpacker.eof:
-        piece = data[at:at + STEP_BYTES]
+        piece, before = data[at:at + STEP_BYTES], unpacker.copy()
         if not piece:
-            raise ValueError("member cut short")
+            return b"".join(parts), at, "member cut short"
         try:
             parts.append(unpacker.decompress(piece))
         except zlib.error as error:
-            raise ValueError(f"damaged member: {error}") from None
+            # Once more from the last good state, byte by byte up to the damage.
+            try:
+                for i in range(len(piece)):
+                    parts.append(before.decompress(piece[i:i + 1]))
+            except zlib.error:
+                pass
+            return b"".join(parts), at, f"damaged member: {error}"
         at += len(piece)
-    return b"".join(parts), at - len(unpacker.unused_data)
+    return b"".join(parts), at - len(unpacker.unused_data), None
 
 
-def parse_at(data: bytes, start: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
-    """The records of the member, or the plain record, at ``start``, and where it ends."""
-    if not data.startswith(MEMBER_START, start):
-        fields, block, end = parse_record(data, start)
-        return [(fields, block)], end
-    inside, end = unpack_member(data, start)
-    records, at = [], 0
-    while at < len(inside):
-        fields, block, at = parse_record(inside, at)
-        records.append((fields, block))
-    return records, end
+def read_at(data: bytes, at: int, marks: tuple[bytes, ...]) -> tuple[list[tuple[dict[str, str], bytes]], int | None, str | None]:
+    """The whole records of the member, or the plain record, at ``at``; where it ends, if that is known; any error."""
+    if MEMBER_START in marks and data.startswith(MEMBER_START, at):
+        inside, end, error = unpack_member(data, at)
+        found = list(salvage(inside, (RECORD_START,)))
+        records = [(fields, block) for _, _, wrong, fields, block in found if wrong is None]
+        return records, None if error else end, error or next((wrong for _, _, wrong, _, _ in found if wrong), None)
+    try:
+        fields, block, end = parse_record(data, at)
+    except ValueError as wrong:
+        return [], None, str(wrong)
+    return [(fields, block)], end, None
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
+def salvage(data: bytes, marks: tuple[bytes, ...] = (MEMBER_START, RECORD_START)
+            ) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """Start, length, error, header fields and block of each record and each gap of an archive.
 
-    A record has no error; a gap has that of its first byte, no fields and no block.
+    A record has no error; a gap has that of its first byte, no fields and no block. Records have the
+    place of their gzip member. Whole records of a damaged member have length 0, as the gap covers it.
     """
     at, gap, reason = 0, None, None
     while at < len(data):
-        try:
-            records, end = parse_at(data, at)
-        except ValueError as error:
-            if gap is None:
-                gap, reason = at, str(error)
-            found = [place for mark in (MEMBER_START, RECORD_START) if (place := data.find(mark, at + 1)) >= 0]
-            at = min(found, default=len(data))
-            continue
-        if gap is not None:
+        records, end, error = read_at(data, at, marks)
+        if error is None and gap is not None:
             yield gap, at - gap, reason, {}, b""
             gap = None
+        elif error is not None and gap is None:
+            gap, reason = at, error
         for fields, block in records:
-            yield at, end - at, None, fields, block
+            yield at, end - at if error is None else 0, None, fields, block
+        if end is None:
+            end = min((place for mark in marks if (place := data.find(mark, at + 1)) >= 0), default=len(data))
         at = end
     if gap is not None:
         yield gap, len(data) - gap, reason, {}, b""
@@ -160,6 +171,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload.cast("binary"), 256).alias("digest"))
+    largest = rows.agg(F.max(F.octet_length("payload"))).first()[0] or 0
     first = (
         rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES)
         .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
@@ -178,7 +190,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     (
         records.mapInArrow(members, "member binary").select(F.col("member").cast("string").alias("value"))
-        .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+        .write.option("lineSep", "\0").option(
+            "maxRecordsPerFile", min(RECORDS_PER_FILE, FILE_BYTES // (largest + 1) + 1)).text(path)
     )
 
 
@@ -221,8 +234,12 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Archive all pages and report each as read back from the archives."""
+    """Archive all pages and report each as read back from the archives; gaps are logged."""
     archives = run_dir(spark, "archives")
     write_archives(spark.read.parquet(f"{path}/pages.parquet"), archives)
-    return read_archives(spark, archives).where("record_type IS NOT NULL").select(
+    back = write_table(read_archives(spark, archives).drop("payload"), run_dir(spark, "archived"))
+    gaps = back.where("error IS NOT NULL").agg(F.count("*").alias("count"), F.sum("length").alias("bytes")).first()
+    if gaps["count"]:
+        LOG.warning("%d gaps of %d bytes in all in the archives under %s", gaps["count"], gaps.bytes, archives)
+    return back.where("record_type IS NOT NULL").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

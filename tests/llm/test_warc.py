@@ -31,6 +31,21 @@ def test_damage_is_skipped_and_reported(pack):
     assert sum(length for _, length, *_ in found) == len(broken) - 30
 
 
+def test_whole_records_of_a_damaged_member_are_kept():
+    filler = [hashlib.sha256(bytes([n])).digest() * 40 for n in range(50)]
+    records = [record(n, payload) for n, payload in enumerate(filler)]
+    whole = gzip.compress(b"".join(records))
+    assert summary(whole) == [(str(n), None) for n in range(50)]
+    cut = summary(whole[:len(whole) // 2])
+    kept = [number for number, error in cut if error is None]
+    assert kept == [str(n) for n in range(len(kept))] and len(kept) > 20 and cut[-1][1] == "member cut short"
+    altered = bytearray(b"".join(records))
+    altered[sum(map(len, records[:7])) + len(records[7]) - 50] ^= 1
+    found = summary(gzip.compress(bytes(altered)) + build_member(record(50)))
+    assert [number for number, error in found if error is None] == [str(n) for n in range(51) if n != 7]
+    assert sum(length for _, length, *_ in salvage(whole[:-9])) == len(whole) - 9
+
+
 def test_members_end_with_zero_and_unpack_to_records():
     long = record(1, b"x" * (16 << 20))
     for data in (record(0), long):
