@@ -1,10 +1,9 @@
 """Finds personal data in documents: exact patterns, and a trained tagger for other ways of writing.
 
 The patterns define e-mail addresses, IP addresses, card numbers and phone numbers. The tagger adds
-values that they miss, such as phone numbers without a country code and secret tokens. It reads the
-surroundings of digits and ``@`` signs, which every kind of value contains, in overlapping windows;
-each character takes its tag from the window in whose middle half it lies, and values are put
-together over the whole text.
+values that they miss, such as phone numbers without a country code and secret tokens. It reads
+overlapping windows; each character takes its tag from the window in whose middle half it lies, and
+values are put together over the whole text. Windows that cannot hold part of a value are left out.
 """
 
 from __future__ import annotations
@@ -88,33 +87,54 @@ def trained_tagger(lines: int = 4_000, length: int = 80, epochs: int = 6) -> Tag
                       1 + 2 * len(KINDS), epochs=epochs)
 
 
-def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """Values that the tagger finds in each text."""
-    places = []
-    for i, text in enumerate(texts):
-        blocks: set[int] = set()
-        for clue in CLUE.finditer(text):
-            first = max(0, clue.start() - REACH - HALF // 2) // HALF
-            blocks.update(range(first, max(0, min(len(text), clue.end() + REACH) - HALF // 2) // HALF + 1))
-        places += [(i, block * HALF) for block in sorted(blocks)]
-    found: list[list[Span]] = [[] for _ in texts]
+def blocks_of(start: int, end: int) -> range:
+    """Numbers of the windows whose own characters cover those from ``start`` up to ``end``."""
+    return range(max(0, start - HALF // 2) // HALF, max(0, end - 1 - HALF // 2) // HALF + 1)
+
+
+def own_tags(texts: list[str], places: list[tuple[int, int]], tagger: Tagger) -> dict[tuple[int, int], np.ndarray]:
+    """For each (text, window) the kinds of the window's own characters: its middle half, the first one's start too."""
+    found = {}
     for first in range(0, len(places), WINDOWS_AT_ONCE):
         some = places[first:first + WINDOWS_AT_ONCE]
         x = np.full((len(some), WINDOW), OTHER)
-        for row, (i, start) in zip(x, some, strict=True):
-            classes = char_classes(texts[i][start:start + WINDOW])
+        for row, (i, block) in zip(x, some, strict=True):
+            classes = char_classes(texts[i][block * HALF:block * HALF + WINDOW])
             row[:len(classes)] = classes
-        kinds = (tagger.decode(x) + 1) // 2
-        for row, (i, start) in zip(kinds, some, strict=True):
-            own = slice(HALF // 2 if start else 0, WINDOW - HALF // 2)
-            row = row[own]
-            edges = np.flatnonzero(np.diff(row, prepend=0, append=0))
-            for a, b in zip(edges.tolist(), edges[1:].tolist()):
-                if row[a]:
-                    span = KINDS[row[a] - 1], start + own.start + a, start + own.start + b
-                    if found[i] and found[i][-1][0] == span[0] and found[i][-1][2] == span[1]:
-                        span = span[0], found[i].pop()[1], span[2]
-                    found[i].append(span)
+        kinds = ((tagger.decode(x) + 1) // 2).astype(np.int8)
+        for row, place in zip(kinds, some, strict=True):
+            found[place] = row[HALF // 2 if place[1] else 0:WINDOW - HALF // 2].copy()
+    return found
+
+
+def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
+    """Values that the tagger finds in each text; the same as if it read every window.
+
+    Windows around digits and ``@`` are read first, as every value has one. Where a value goes on beyond
+    them, further windows follow, twice as many each time.
+    """
+    wanted = {(i, block) for i, text in enumerate(texts) for clue in CLUE.finditer(text)
+              for block in blocks_of(clue.start() - REACH, min(len(text), clue.end() + REACH))}
+    tags: dict[tuple[int, int], np.ndarray] = {}
+    more = 1
+    while wanted:
+        new = own_tags(texts, sorted(wanted), tagger)
+        tags |= new
+        wanted = {(i, block) for (i, last), kinds in new.items() if kinds[-1]
+                  for block in range(last + 1, min(last + more, blocks_of(0, len(texts[i]))[-1]) + 1)}
+        wanted |= {(i, block) for (i, first), kinds in new.items() if kinds[0] for block in range(max(0, first - more), first)}
+        wanted -= tags.keys()
+        more *= 2
+    found: list[list[Span]] = [[] for _ in texts]
+    for i, block in sorted(tags):
+        kinds, start = tags[i, block], block * HALF + (HALF // 2 if block else 0)
+        edges = np.flatnonzero(np.diff(kinds, prepend=0, append=0))
+        for a, b in zip(edges.tolist(), edges[1:].tolist()):
+            if kinds[a]:
+                span = KINDS[kinds[a] - 1], start + a, start + b
+                if found[i] and found[i][-1][0] == span[0] and found[i][-1][2] == span[1]:
+                    span = span[0], found[i].pop()[1], span[2]
+                found[i].append(span)
     return [[value for span in spans for value in trimmed(text, span)]
             for text, spans in zip(texts, found, strict=True)]
 

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from noonguard.llm import personal_data
 from noonguard.llm.personal_data import (
     find_personal_data, find_spans, mask_personal_data, masked, passes_luhn, pattern_spans, trained_tagger)
 from noonguard.llm.private_examples import labelled_lines
@@ -71,3 +72,15 @@ def test_tables(odd_documents, no_documents, odd_rows):
     same = mask_personal_data(odd_documents)
     assert same.columns == odd_documents.columns
     assert [r.text for r in same.collect()] == [r[1] for r in odd_rows]
+
+
+def test_windows_left_out_hold_no_values(monkeypatch):
+    # All values are made up: generated lines, and long tokens that reach far beyond their digits.
+    lines = [text for text, _ in labelled_lines(60, 80)]
+    words = "plain words without any value in them " * 8
+    texts = [words.join(lines[n::6]) for n in range(6)]
+    texts += [f"{words}secret token=sk_live_{'abcdefghijklm' * n}42 {words}" for n in (1, 5, 30)]
+    quick = personal_data.tagged_spans(texts, personal_data.trained_tagger())
+    monkeypatch.setattr(personal_data, "CLUE", re.compile("(?s)."))
+    assert quick == personal_data.tagged_spans(texts, personal_data.trained_tagger())
+    assert all(quick[:6])
