@@ -38,8 +38,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in sequences of fixed length."""
-    return pack_documents(docs)
+    """Pieces of documents in sequences of fixed length, with their token ids."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -51,12 +51,14 @@ def pack_group(pieces: pd.DataFrame) -> pd.DataFrame:
     pieces = pieces.sort_values("length", ascending=False, kind="stable")
     pieces["bin"] = first_fit(pieces["length"].tolist(), SEQUENCE_TOKENS)
     pieces["offset"] = pieces.groupby("bin")["length"].cumsum() - pieces["length"]
-    return pieces.drop(columns="place")
+    return pieces
 
 
-def cut_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def cut_documents(documents: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``SEQUENCE_TOKENS`` tokens of each document, with a checksum of their ids.
 
+    ``with_ids`` adds the ids themselves.
+
     A document's ids end with ``END_OF_DOCUMENT``, the only id of a null or empty text.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(vocabulary_text(tokenizer_dir))
@@ -70,31 +72,38 @@ def cut_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
                     ids = np.append(token_ids(text or "", encoder), np.array([END_OF_DOCUMENT], "<u4"))
                     for start in range(0, len(ids), SEQUENCE_TOKENS):
                         piece = ids[start:start + SEQUENCE_TOKENS]
-                        rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-                columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in PIECES.split(", ")])
+                        rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), piece.astype("i4")))
+                *numbers, ids = zip(*rows)
+                columns = [pa.array(column, pa.int64()) for column in numbers]
+                if with_ids:
+                    columns.append(pa.array(ids, pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in schema.split(", ")])
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
+    schema = f"{PIECES}, ids array<int>" if with_ids else PIECES
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
 
 
-def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece of every document with its ``sequence_id`` and ``offset``.
+def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its ``sequence_id`` and ``offset``, and its ``ids`` if ``with_ids``.
 
     Reads ``doc_id`` and the whole ``text``. Repeated rows are packed each; an empty table gives an
     empty result. The pieces are written once, so that texts are tokenised once and a lost task
     cannot deal them anew; the groups have about ``GROUP_PIECES`` pieces at every size.
     """
-    pieces = cut_documents(documents, tokenizer_dir).withColumn("place", F.monotonically_increasing_id())
+    pieces = cut_documents(documents, tokenizer_dir, with_ids).withColumn("place", F.monotonically_increasing_id())
     pieces = write_table(pieces, run_dir(documents.sparkSession, "pieces"))
     groups = -(-pieces.count() // GROUP_PIECES) or 1
     packed = (
-        pieces.withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups)))
+        pieces.drop("ids").withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups)))
         .groupBy("group")
-        .applyInPandas(pack_group, f"{PIECES}, group bigint, bin bigint, offset bigint")
+        .applyInPandas(pack_group, f"{PIECES}, place bigint, group bigint, bin bigint, offset bigint")
     )
+    if with_ids:
+        packed = packed.join(pieces.select("place", "ids"), "place")
     return packed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         (F.col("bin") * groups + F.col("group")).alias("sequence_id"), "offset",
+        *(["ids"] if with_ids else []),
     )
 
 

@@ -70,6 +70,8 @@ def test_packing(odd_documents, odd_rows, no_documents):
             piece = ids[start:start + SEQUENCE_TOKENS]
             expected[doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)] += 1
     assert pieces == expected
+    for row in pack_documents(odd_documents, with_ids=True).collect():
+        assert len(row.ids) == row.length and zlib.crc32(np.array(row.ids, "<u4").tobytes()) == row.ids_crc32
     assert pack_documents(no_documents).count() == 0
 
 
