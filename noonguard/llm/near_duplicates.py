@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators.positions import positions
 from ..session import run_dir, write_table
-from .components import connected_components
+from .components import connected_components, hot_keys, join_by_key
 from .set_search import SimilarSets
 from .word_codes import SPACED_WORDS, chunks, mixed, runs, split_words
 
@@ -41,7 +41,7 @@ _DRAW = np.random.default_rng(11)
 _MASKS = _DRAW.integers(0, 2**32, MOST_HASHES, dtype=np.uint32)
 _FACTORS = _DRAW.integers(0, 2**32, MOST_HASHES, dtype=np.uint32) | np.uint32(1)
 
-SKETCH = "doc_id bigint, row_key bigint, n_shingles bigint, code binary, bands array<bigint>"
+SKETCH = "doc_id bigint, row_key binary, n_shingles bigint, code binary, bands array<bigint>"
 
 
 def band_shape(percent: int) -> tuple[int, int]:
@@ -141,8 +141,10 @@ def relabelled(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def with_row_key(documents: DataFrame) -> DataFrame:
-    """``documents`` and ``row_key``, which only rows with the same id and text share."""
-    return documents.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("bigint"), "text"))
+    """``documents`` and ``row_key``, 128 bits that only rows with the same id and text share."""
+    row = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")),
+                   F.when(F.col("text").isNull(), ",").otherwise(":"), F.coalesce("text", F.lit("")))
+    return documents.withColumn("row_key", F.unhex(F.md5(row)))
 
 
 def leading_sets(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -229,10 +231,13 @@ def join_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     keyed = with_row_key(documents.select(F.col("doc_id").cast("bigint"), "text"))
     rows = write_table(keyed.mapInArrow(lambda batches: sketch(batches, words, percent), SKETCH), f"{folder}/rows")
     classes = similar_classes(rows, documents, folder, words, percent)
-    placed = rows.drop("bands").join(classes, "code", "left").withColumn("class", F.coalesce("label", "code"))
+    placed = join_by_key(rows.drop("bands"), classes, "code").withColumn("class", F.coalesce("label", "code"))
+    placed = write_table(placed.drop("code", "label"), f"{folder}/placed")
     groups = placed.where("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("smallest"), F.count("*").alias("rows")).where("rows > 1")
-    return placed.join(groups, "class", "left").select(
+    groups = write_table(groups, f"{folder}/groups")
+    hot = hot_keys(groups.select("class", "rows"), placed.count())
+    return join_by_key(placed, groups.drop("rows"), "class", hot).select(
         "doc_id", "row_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "class")
 
 

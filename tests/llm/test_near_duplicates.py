@@ -72,6 +72,22 @@ def test_related_sets_stay_in_bounded_blocks(spark, monkeypatch):
     assert len(held) > 4 and max(held) < 2 * 4_000
 
 
+def test_classes_with_many_rows(spark, monkeypatch):
+    """Exact and near copies so frequent that their rows are not dealt by key."""
+    monkeypatch.setattr("noonguard.llm.components.HOT_ROWS", 5)
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(i, text) for i in range(30, 60)] + [(i, f"{text} more{i}") for i in range(10, 30)] + [(5, "other"), (6, None)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert joined(documents) == all_pairs(rows)
+    assert sorted(r.doc_id for r in near_duplicates.distinct_documents(documents).collect()) == [5, 6, 10]
+
+
+def test_row_keys_tell_rows_apart(spark):
+    rows = [(None, None), (None, ""), (1, None), (1, ""), (1, "1"), (11, ""), (None, "1:"), (-1, ":"), (1, ":")]
+    keyed = near_duplicates.with_row_key(spark.createDataFrame(rows * 2, "doc_id bigint, text string"))
+    assert keyed.select("row_key").distinct().count() == len(rows)
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = near_duplicates.distinct_documents(odd_documents)
     assert kept.columns == odd_documents.columns
