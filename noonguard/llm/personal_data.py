@@ -211,7 +211,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with all columns, personal data in ``text`` replaced by its kind; null stays null.
 
-    A column ``n_chars`` is counted anew.
+    A column ``n_chars`` is counted anew, but stays as it is where the text is null.
     """
     tagger = documents.sparkSession.sparkContext.broadcast(trained_tagger())
 
@@ -226,7 +226,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     result = documents.mapInArrow(mask, documents.schema)
     if "n_chars" in documents.columns:
-        result = result.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+        result = result.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(documents.schema["n_chars"].dataType))
     return result
 
 

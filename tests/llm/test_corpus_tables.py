@@ -1,11 +1,14 @@
 """Sharding, packing and license notices over odd and ordinary documents."""
 
+import math
 import os
 import re
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import xxhash
 from tokenizers import Tokenizer
 
 from noonguard.llm.licenses import NOTICES, PHRASES, find_notices
@@ -37,6 +40,28 @@ def test_a_heavier_shard_moves_documents_within_its_tree_only(spark):
     assert {(was[i], now[i]) for i in was if was[i] != now[i]} == {(3, 2)}
 
 
+def test_the_descent_against_one_key_at_a_time(spark):
+    """Each level draws a number for every child from the key and the child's name, scaled by its weight."""
+    topology = ((((0, 1.0), (1, 3.0)), ((2, 0.5),)), (((3, 2.0), (4, 1.0), (5, 1.0)),), (((6, 1.5),), ((7, 1.0), (8, 1.0))))
+
+    def weight(tree):
+        return tree[1] if isinstance(tree[0], int) else sum(map(weight, tree))
+
+    def drawn(key, name, share):
+        first = xxhash.xxh64(struct.pack("<q", key), seed=42).intdigest()
+        number = xxhash.xxh64(name.encode(), seed=first).intdigest() % (1 << 52)
+        return -math.log((number + 0.5) / (1 << 52)) / share
+
+    def shard(key):
+        i = min(range(len(topology)), key=lambda i: drawn(key, f"region {i}", weight(topology[i])))
+        j = min(range(len(topology[i])), key=lambda j: drawn(key, f"rack {i}.{j}", weight(topology[i][j])))
+        return min(topology[i][j], key=lambda leaf: drawn(key, f"shard {leaf[0]}", leaf[1]))[0]
+
+    documents = spark.range(-500, 2_500).selectExpr("id AS doc_id", "'' AS text")
+    found = {row.doc_id: row.shard for row in assign_shards(documents, topology).collect()}
+    assert found == {key: shard(key) for key in range(-500, 2_500)}
+
+
 def test_token_ids_are_those_of_the_vocabulary_file():
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     encoder = encoding(vocabulary_text())

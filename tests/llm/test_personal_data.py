@@ -1,7 +1,9 @@
 """Personal data. All addresses, numbers and tokens here are made up for the tests."""
 
+import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -25,6 +27,50 @@ def test_patterns_against_their_plain_form():
         assert [s for s in pattern_spans(text) if s[0] in ("email", "ip")] == plain
 
 
+def digits(text):
+    return [int(c) for c in text if c.isdigit()]
+
+
+def has_check_digit(number):
+    return sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(number))) % 10 == 0
+
+
+def plain_values(text):
+    """Kind, start and end of all values of the fixed patterns, each pattern run over the whole text."""
+    return [("email", *m.span()) for m in EMAIL.finditer(text)] + [
+        ("ip", *m.span()) for m in IP.finditer(text) if all(int(p) < 256 for p in m[0].split("."))] + [
+        ("card", *m.span()) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+        if 16 <= len(digits(m[0])) <= 19 and has_check_digit(digits(m[0]))] + [
+        ("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 8 <= len(digits(m[0])) <= 15]
+
+
+def test_reported_values_against_the_plain_patterns(spark):
+    """Random marks and digits, with card numbers made up to pass or fail the check."""
+    draw, texts = random.Random(2), [None, ""]
+    for _ in range(400):
+        parts = []
+        for _ in range(draw.randrange(1, 6)):
+            number = [draw.randrange(10) for _ in range(draw.randint(14, 20))]
+            if draw.random() < 0.7:
+                number[-1] = next(d for d in range(10) if has_check_digit([*number[:-1], d]))
+            parts.append(draw.choice((
+                "".join(f"{d}{draw.choice(['', '', '', ' ', '-'])}" for d in number),
+                "+" + "".join(draw.choice("0123456789 ().-") for _ in range(draw.randint(6, 20))),
+                "".join(draw.choice("ab1.@-é") for _ in range(12)), ".".join(str(draw.randrange(300)) for _ in range(4)))))
+        texts.append(draw.choice((" ", ", ", "\n", "x")).join(parts))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    totals = Counter()
+    for row in find_personal_data(rows).collect():
+        found = plain_values(texts[row.doc_id] or "")
+        counts = Counter(kind for kind, *_ in found)
+        totals += counts
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(counts[k] for k in ("email", "ip", "card", "phone"))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(row.spans.split(","))
+    assert min(totals[kind] for kind in ("email", "ip", "card", "phone")) > 20
+
+
 def test_check_digits():
     assert passes_luhn("4111111111111111")
     assert not passes_luhn("4111111111111112")
@@ -71,7 +117,7 @@ def test_tables(odd_documents, no_documents, odd_rows):
     assert find_personal_data(no_documents).count() == 0
     same = mask_personal_data(odd_documents)
     assert same.columns == odd_documents.columns
-    assert [r.text for r in same.collect()] == [r[1] for r in odd_rows]
+    assert [(r.text, r.n_chars) for r in same.collect()] == [(r[1], r[3] if r[1] is None else len(r[1])) for r in odd_rows]
 
 
 def test_windows_left_out_hold_no_values(monkeypatch):

@@ -5,11 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from noonguard.llm.boosted_trees import fit_forest
 from noonguard.llm.quality_classifier import fit_classifier, score_documents
-from noonguard.llm.quality_rules import fit_rules, judge, learn_rules, passing_documents
-from noonguard.llm.text_stats import COUNTS, with_counts
+from noonguard.llm.quality_rules import covers, fit_rules, judge, learn_rules, passing_documents
+from noonguard.llm.text_stats import COUNTS, FEATURES, with_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -59,6 +60,19 @@ def test_a_rule_is_found_and_stated():
     assert learn_rules(table, np.zeros(600, bool)) == []
 
 
+def test_rules_in_spark_against_numpy(spark, data_dir):
+    """The conditions that Spark evaluates pick the same first rule as the learner's own test of each rule."""
+    documents, labels = corpus(spark, data_dir)
+    rules = fit_rules(documents, labels)
+    rows = judge(documents, rules, "doc_id").select("rule", *(F.expr(sql).cast("double").alias(f) for f, sql in FEATURES.items())).collect()
+    table = {name: np.array([row[name] for row in rows], float) for name in FEATURES}
+    first, every = np.zeros(len(rows), int), np.ones(len(rows), bool)
+    for position, rule in reversed(list(enumerate(rules, 1))):
+        first[covers(rule, table, every)] = position
+    assert [row.rule for row in rows] == first.tolist()
+    assert len(set(first.tolist())) > 1
+
+
 def test_classifier_on_the_held_out_fold(spark, data_dir):
     documents, labels = corpus(spark, data_dir)
     rows = score_documents(documents, fit_classifier(documents, labels)).where("held_out").join(labels, "doc_id").collect()
@@ -77,3 +91,37 @@ def test_forest_learns(rule):
     rows = np.random.default_rng(1).random((3000, 3))
     forest = fit_forest(rows[:2000], rule(rows[:2000]).astype(float))
     assert ((forest.predict(rows[2000:]) > 0.5) == rule(rows[2000:])).mean() > 0.95
+
+
+def test_a_first_split_against_trying_every_threshold():
+    draw = np.random.default_rng(4)
+    rows = draw.integers(0, 12, (200, 3)).astype(float)
+    target = (rows[:, 1] + draw.normal(0, 3, 200) > 6).astype(float)
+    forest = fit_forest(rows, target, trees=1, depth=1, smoothing=2.0, rate=1.0)
+    share = (target.sum() + 1) / 202
+
+    def leaf(part):
+        return (target[part] - share).sum() / (part.sum() * share * (1 - share) + 2)
+
+    def gain(f, cut):
+        over = rows[:, f] > cut
+        return sum((target[part] - share).sum() * leaf(part) for part in (over, ~over))
+
+    tried = {(f, cut): gain(f, cut) for f in range(3) for cut in range(11)}
+    f, cut = forest.feature[0, 0], forest.threshold[0, 0]
+    assert gain(f, cut) == pytest.approx(max(tried.values()))
+    assert forest.leaf[0] == pytest.approx([leaf(rows[:, f] <= cut), leaf(rows[:, f] > cut)])
+
+
+def test_rows_descend_together_as_they_would_alone():
+    draw = np.random.default_rng(5)
+    rows = draw.random((300, 4))
+    forest = fit_forest(rows, (rows[:, 0] * rows[:, 1] > 0.2).astype(float), trees=12, depth=3)
+    for row, chance in zip(rows, forest.predict(rows), strict=True):
+        odds = forest.base
+        for feature, threshold, leaf in zip(forest.feature, forest.threshold, forest.leaf, strict=True):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            odds += leaf[node - len(feature)]
+        assert chance == pytest.approx(1 / (1 + np.exp(-odds)))
