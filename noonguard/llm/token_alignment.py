@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,6 +32,9 @@ PIECES = "piece_bpe_32k.model"
 #: Text of a part of the corpus, and text that is aligned at a time.
 PART_BYTES = 1 << 19
 ALIGN_BYTES = 1 << 18
+#: A row holds a whole part, and Spark reads up to thousands of rows at a time, but never beyond a row
+#: group. So these are kept small, however many parts a task writes.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 16}
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 #: A part of the corpus: its documents, the pairs of ids in it with their number of links, and for each
@@ -122,6 +126,28 @@ def list_array(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def sums_of(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of ``values``; the stretches follow each other and have these ``sizes``."""
+    upto, ends = np.append(0, np.cumsum(values)), np.cumsum(sizes)
+    return upto[ends] - upto[ends - sizes]
+
+
+def judge_part(part: pa.Table, known: pa.Table) -> pa.Table:
+    """The documents of one part, with what the whole corpus says about the pairs of their links.
+
+    ``known`` has ``place``, ``total`` and ``best`` of each pair of ids in the part.
+    """
+    rows = pa.Table.from_struct_array(pc.list_flatten(part["documents"]))
+    linked = pc.list_flatten(part["links"])
+    sizes = pc.list_value_length(linked).to_numpy().astype(np.int64)
+    links, place = pc.list_flatten(linked).to_numpy(), known["place"].to_numpy()
+    for name, column in (("n_best", "best"), ("count_sum", "total")):
+        of_pair = np.zeros(len(place), np.int64)
+        of_pair[place] = known[column].to_numpy()
+        rows = rows.append_column(name, pa.array(sums_of(of_pair[links], sizes), pa.int64()))
+    return rows.select(["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256"])
+
+
 def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Alignment of the tokens of ``VOCABULARY`` (A) and ``PIECES`` (B) for each row of ``documents``.
 
@@ -155,26 +181,17 @@ def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> D
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     parts = write_table(texts.mapInArrow(count_links, PARTS).withColumn("part", F.monotonically_increasing_id()),
-                        f"{folder}/parts")
+                        f"{folder}/parts", **SMALL_ROW_GROUPS)
     met = parts.select("part", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "met")).select(
         "part", "place", F.col("met.pairs").alias("pair"), F.col("met.times").alias("times"))
     totals = write_table(met.groupBy("pair").agg(F.sum("times").alias("total")), f"{folder}/totals")
     id_b = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("b")
     most = totals.groupBy(id_b).agg(F.max("total").alias("most"))
     judged = totals.withColumn("b", id_b).join(most, "b").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
-    known = met.join(judged, "pair").groupBy("part").agg(
-        F.array_sort(F.collect_list(F.struct("place", "total", "best"))).alias("known"))
-    sums = (
-        parts.select("part", "links").join(known, "part")
-        .select("part", "known", F.posexplode("links").alias("place", "links"))
-        .select("part", "place", "known", F.explode("links").alias("link"))
-        .groupBy("part", "place").agg(F.sum(F.get("known", "link")["best"].cast("bigint")).alias("n_best"),
-                                      F.sum(F.get("known", "link")["total"]).alias("count_sum"))
-    )
-    rows = parts.select("part", F.posexplode("documents").alias("place", "document"))
-    return rows.join(sums, ["part", "place"], "left").select(
-        "document.doc_id", *[F.col("document")[name].alias(name) for name in COUNTS],
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")], "document.groups_sha256")
+    known = met.join(judged, "pair").select(F.col("part").alias("of_part"), "place", "total", F.col("best").cast("bigint").alias("best"))
+    columns = ", ".join(f"{name} bigint" for name in ("doc_id", *COUNTS, "n_best", "count_sum"))
+    return parts.select("part", "documents", "links").groupBy("part").cogroup(known.groupBy("of_part")).applyInArrow(
+        judge_part, f"{columns}, groups_sha256 string")
 
 
 def aligned_documents(spark: SparkSession, path: str) -> DataFrame:

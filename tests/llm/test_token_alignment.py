@@ -3,11 +3,15 @@
 import hashlib
 import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import sentencepiece
 from tokenizers import Tokenizer
 
+from noonguard import session
+from noonguard.llm import token_alignment
 from noonguard.llm.token_alignment import PIECES, align_documents, last_in_group
 from noonguard.llm.tokens import VOCABULARY
 
@@ -70,6 +74,16 @@ def test_documents(spark, odd_documents, odd_rows, no_documents):
     assert align_documents(no_documents).count() == 0
 
 
+def test_few_parts_share_a_row_group(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "PART_BYTES", 100)
+    texts = spark.range(200).selectExpr("id AS doc_id", "repeat(concat('word ', id, ' '), 20) AS text").coalesce(1)
+    rows = align_documents(texts).collect()
+    assert len(rows) == 200 and all(row.n_best <= row.n_links < row.count_sum for row in rows)
+    files = list(Path(session._run_dirs[-1].removeprefix("file:"), "parts").glob("*.parquet"))
+    groups = [meta.row_group(i).num_rows for meta in map(pq.read_metadata, files) for i in range(meta.num_row_groups)]
+    assert sum(groups) == 200 and max(groups) <= 16
+
+
 def test_a_long_group_ends_at_its_last_token():
     end_a = np.append(np.arange(1, 4001, 2), 4002)
     end_b = np.arange(2, 4003, 2)
