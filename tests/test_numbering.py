@@ -4,9 +4,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from noonguard.catalog import FIELDS
 from noonguard.operators import cleaning
+from noonguard.operators.positions import positions
 
 
 @pytest.mark.parametrize("bucket_rows", [1 << 16, 7])
@@ -28,3 +30,10 @@ def test_row_numbers(spark, monkeypatch, bucket_rows):
     named = cleaning.number_rows(reports, some).select("file_id", "source_row", "excel_row", "file_name").collect()
     names = {2: "two", 3: "three"}
     assert {tuple(row) for row in named} == {(*row, names[row[0]]) for row in expected if row[0] in names}
+
+
+def test_positions_are_kept_as_a_table(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS g", "id")
+    numbered = positions(rows, ["g"], [F.desc("id")], "n")
+    assert {(row.g, row.id, row.n) for row in numbered.collect()} == {(i % 2, i, (99 - i) // 2 + 1) for i in range(100)}
+    assert any("/positions/" in file for file in numbered.inputFiles())
