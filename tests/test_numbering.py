@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from noonguard.catalog import FIELDS
 from noonguard.operators import cleaning
 from noonguard.operators.positions import positions
+from noonguard.operators.running import running_totals
 
 
 @pytest.mark.parametrize("bucket_rows", [1 << 16, 7])
@@ -37,3 +38,9 @@ def test_positions_are_kept_as_a_table(spark):
     numbered = positions(rows, ["g"], [F.desc("id")], "n")
     assert {(row.g, row.id, row.n) for row in numbered.collect()} == {(i % 2, i, (99 - i) // 2 + 1) for i in range(100)}
     assert any("/positions/" in file for file in numbered.inputFiles())
+
+
+def test_running_totals_are_kept_as_a_table(spark):
+    totals = running_totals(spark.range(100).selectExpr("id % 2 AS g", "id", "1 AS n"), ["g"], "id", ["n"])
+    assert {(row.id, row.n_upto, row.n_total) for row in totals.collect()} == {(i, i // 2 + 1, 50) for i in range(100)}
+    assert any("/running_totals/" in file for file in totals.inputFiles())
