@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from noonguard.functions.dates import parse_timestamp, with_parsed_timestamps
 from noonguard.functions.display import day_month_year, fixed, pct, shortest_decimal
 from noonguard.functions.fleets import fleet_label
-from noonguard.functions.numbers import parse_number, with_parsed_numbers
+from noonguard.functions.numbers import is_ordinary, parse_number, with_parsed_numbers
 from noonguard.functions.text import normalize_header, report_key, strip_ws, vessel_key
+from noonguard.sources.tables import load_archive
 
 NUMBER_CASES = [
     ("12:30", 12.5), ("25:00:36", 25.01), ("-1:30", -0.5), ("20%", 0.2), ("1,250", 1250.0),
@@ -93,3 +94,14 @@ def test_display_formats(spark):
         shortest_decimal(F.col("f")).alias("f"), shortest_decimal(F.col("g")).alias("g"),
     ).first()
     assert (r.a, r.b, r.c, r.d, r.e, r.f, r.g) == ("2.67", "2", "5.2%", "4/3/24", "24.0", "0.000795", "10000000")
+
+
+def test_only_texts_that_a_cast_reads_are_cast(spark):
+    cells = ["12", "-0.5", "1e3", "12:30", "-1:30", "1,250", "01/02", "0x1", "1 2", "nan", "5%"]
+    rows = spark.createDataFrame([(c,) for c in cells], "raw string").select("raw", is_ordinary(F.col("raw")).alias("cast"))
+    assert [row.raw for row in rows.collect() if row.cast] == ["12", "-0.5", "1e3"]
+
+
+def test_wide_projections_are_split_into_methods_that_get_compiled(spark, small_archive):
+    load_archive(spark, small_archive)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
