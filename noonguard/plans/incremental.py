@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ..config import RunSettings
 from ..operators import kpis
+from ..operators.cleaning import MAX_BROADCAST_FILES
 from ..operators.files import current_readable_files
 from ..operators.validation import FINDING_COLUMNS, validate
-from ..session import read_if_written, run_dir
+from ..session import broadcast_if_fits, read_if_written, run_dir
 from ..sources.tables import Archive, load_archive
 from .archive import settings_for
 
@@ -89,10 +90,11 @@ def revalidate(archive: Archive, settings: RunSettings, store: str) -> DataFrame
     else:
         known = counted_files(spark, store).select("content", "run").distinct()
     changed = files.join(known, "content", "left_anti")
-    validation = validate(archive.rows_of(changed), settings, changed.drop("content"))
+    validation = validate(archive.rows_of(changed), settings, changed)
+    contents = broadcast_if_fits(validation.files.select("file_id", "content"), MAX_BROADCAST_FILES)
     results = {"findings": validation.findings, "sums": kpis.file_sums(kpis.report_scores(validation.evaluated))}
     for name, rows in results.items():
-        rows.join(changed.select("file_id", "content"), "file_id").drop("file_id").withColumn("run", F.lit(run)).write.mode(
+        rows.join(contents, "file_id").drop("file_id").withColumn("run", F.lit(run)).write.mode(
             "append").partitionBy("run").parquet(f"{store}/{name}")
     turn = before.turn + 1 if before else 0
     files.join(known, "content", "left").select("file_id", "content", F.coalesce("run", F.lit(run)).alias("run")).withColumn(

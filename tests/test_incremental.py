@@ -11,7 +11,7 @@ from noonguard.operators import kpis, validation
 from noonguard.operators.validation import validate
 from noonguard.plans import archive as plans
 from noonguard.plans import incremental
-from noonguard.session import shared_dir
+from noonguard.session import broadcast_if_fits, shared_dir
 from noonguard.sources.tables import load_archive
 from noonguard.streaming.landing import replay, validate_landing
 
@@ -141,3 +141,10 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
 
     with pytest.raises(ValueError, match="share"):
         shared_dir(Session)
+
+
+def test_joins_hold_only_small_tables_whole(spark):
+    rows, files = spark.range(40), spark.range(5)
+    for most, kind in ((5, "BroadcastHashJoin"), (4, "SortMergeJoin")):
+        plan = rows.join(broadcast_if_fits(files, most), "id")._jdf.queryExecution().executedPlan().toString()
+        assert [name for name in ("BroadcastHashJoin", "SortMergeJoin") if name in plan] == [kind]
