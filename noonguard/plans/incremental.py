@@ -54,7 +54,8 @@ def counted_files(spark: SparkSession, store: str) -> DataFrame:
 
 def stored_results(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
     """Rows of the table ``name`` for the files that count, with their present ``file_id``."""
-    return spark.read.schema(schema).parquet(f"{store}/{name}").join(counted_files(spark, store), ["content", "run"])
+    files = broadcast_if_fits(counted_files(spark, store), MAX_BROADCAST_FILES)
+    return spark.read.schema(schema).parquet(f"{store}/{name}").join(files, ["content", "run"])
 
 
 def stored_findings(spark: SparkSession, store: str) -> DataFrame:
