@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import FIELDS
-from ..operators.cleaning import typed_reports
+from ..operators.cleaning import MAX_BROADCAST_FILES, typed_reports
 from ..operators.columns import resolve_columns
 from ..operators.validation import of_reports
-from ..session import run_dir, write_table
+from ..session import broadcast_if_fits, run_dir, write_table
 from ..sources.tables import load_archive
 from ..sources.workbooks import read_workbooks, sheet_rows
 from .archive import settings_for
@@ -51,7 +51,7 @@ def sheet_reports(sheets: LandedSheets, mapping: DataFrame) -> DataFrame:
     """Reports as raw text of the 35 fields, each from the column whose header binds to it."""
     places = mapping.groupBy("file_id").agg(
         *[F.max(F.when(F.col("column_key") == field, F.col("matched_position"))).alias(f"_at_{field}") for field in FIELDS])
-    return sheets.rows.join(places, "file_id").select(
+    return sheets.rows.join(broadcast_if_fits(places, MAX_BROADCAST_FILES), "file_id").select(
         "file_id", F.col("excel_row").alias("source_row"), "excel_row", "file_name", "sheet_name",
         *[F.try_element_at("cells", F.col(f"_at_{field}")).alias(field) for field in FIELDS])
 
@@ -80,7 +80,7 @@ def validate_workbooks(spark: SparkSession, path: str) -> DataFrame:
     write_table(v.checked_rows, f"{base}/checked_rows")
     write_table(v.skipped_rules, f"{base}/skipped_rules")
     write_table(sheets.quarantine, f"{base}/quarantine")
-    found = v.findings.join(sheets.files.select("file_id", "sheet_name"), "file_id")
+    found = v.findings.join(broadcast_if_fits(sheets.files.select("file_id", "sheet_name"), MAX_BROADCAST_FILES), "file_id")
     return write_table(found.select(
         F.col("file_id").alias("workbook_id"), "file_name", "sheet_name", "excel_row", "ship_name", "report_date",
         "rule_id", "issue_type", "severity", "message", "value", "expected"), f"{base}/findings")
