@@ -15,6 +15,10 @@ def validation(spark, small_archive):
     return archive.run_validation(spark, small_archive)
 
 
+def test_findings_are_stored_once(validation):
+    assert [f.name for f in validation.evaluated.schema if "rule_id" in f.dataType.simpleString()] == ["issues"]
+
+
 def test_totals_agree(validation):
     findings = validation.findings
     checked = validation.checked_rows
