@@ -10,6 +10,7 @@ from noonguard.catalog import FIELDS
 from noonguard.operators import cleaning
 from noonguard.operators.positions import positions
 from noonguard.operators.running import running_totals
+from noonguard.operators.validation import with_file_context
 
 
 @pytest.mark.parametrize("bucket_rows", [1 << 16, 7])
@@ -44,3 +45,22 @@ def test_running_totals_are_kept_as_a_table(spark):
     totals = running_totals(spark.range(100).selectExpr("id % 2 AS g", "id", "1 AS n"), ["g"], "id", ["n"])
     assert {(row.id, row.n_upto, row.n_total) for row in totals.collect()} == {(i, i // 2 + 1, 50) for i in range(100)}
     assert any("/running_totals/" in file for file in totals.inputFiles())
+
+
+def test_reports_are_sorted_once_to_number_them(spark):
+    reports = spark.createDataFrame([], "file_id bigint, source_row bigint, " + ", ".join(f"{f} string" for f in FIELDS))
+    plan = cleaning.number_rows(reports)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
+def test_reports_stay_where_they_are_for_the_context_of_their_files(spark):
+    reports = spark.createDataFrame([(1, 2), (1, 3), (4, 2)], "file_id bigint, source_row bigint")
+    files = spark.createDataFrame([(1,), (2,)], "file_id bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = with_file_context(reports, files.withColumn("baseline_count", F.lit(5)), files)
+        assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(joined.collect()) == [(1, 2, 5), (1, 3, 5), (4, 2, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
